@@ -1,0 +1,11 @@
+"""Curated tables against the reference SQL, on the sf0.01 tables."""
+
+from conftest import assert_same
+
+from tidyzone.plans import retail
+from tidyzone.plans.sql import load
+
+
+def test_clean_venta_matches_sql(spark, sf01, tmp_path):
+    df = retail.clean_venta(spark, sf01, str(tmp_path / "curated"))
+    assert_same(df, sf01, load("curated_sales"))
