@@ -1,3 +1,4 @@
+import math
 import os
 import sys
 from decimal import Decimal
@@ -45,15 +46,23 @@ def sf01():
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
 def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def duck(data: str, sql: str):
@@ -65,7 +74,7 @@ def duck(data: str, sql: str):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data, f)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    rows = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
+    rows = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_sort_key)
     return names, rows
 
 
@@ -74,5 +83,5 @@ def assert_same(df, data: str, sql: str):
     assert df.columns == names, (df.columns, names)
     got = rows_of(df)
     assert len(got) == len(expected), (len(got), len(expected))
-    diffs = [(g, e) for g, e in zip(got, expected) if g != e]
+    diffs = [(g, e) for g, e in zip(got, expected) if not all(map(_same, g, e))]
     assert not diffs, diffs[:5]

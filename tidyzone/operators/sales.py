@@ -33,6 +33,11 @@ def revenue(c: str = "amount") -> Column:
     return F.sum(c).cast(MONEY)
 
 
+def mean(c: str) -> Column:
+    """Mean as a double from the exact decimal sum (``avg`` on decimals rounds to 6 places)."""
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def revenue_by_branch_month(sales: DataFrame) -> DataFrame:
     s = counted_sales(sales)
     return s.groupBy("IdSucursal", month_of("Fecha").alias("month")).agg(
@@ -61,7 +66,7 @@ def product_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
             & F.col("Precio").isNotNull()
             & (F.col("Precio") != 0)
         )
-        return kept.groupBy("IdProducto").agg(F.avg("Precio").cast("double").alias(name))
+        return kept.groupBy("IdProducto").agg(mean("Precio").alias(name))
 
     price = mean_price(sales, "avg_price")
     cost = mean_price(purchases, "avg_cost")
@@ -172,7 +177,7 @@ def expense_vs_estimate(expenses: DataFrame, expense_types: DataFrame) -> DataFr
         F.col("IdTipoGasto").isNotNull() & F.col("Fecha").isNotNull() & F.col("Monto").isNotNull()
     )
     per = e.groupBy("IdTipoGasto", F.year("Fecha").alias("year")).agg(
-        F.count(F.lit(1)).alias("expenses"), F.avg("Monto").cast("double").alias("avg_monto")
+        F.count(F.lit(1)).alias("expenses"), mean("Monto").alias("avg_monto")
     )
     dim = expense_types.select(
         F.col("IdTipoGasto").alias("_type"), "Descripcion", "MontoAproximado"

@@ -16,11 +16,15 @@ def text(name: str) -> str:
 
 def load(name: str) -> str:
     """The SQL of ``name``, with the curated sales CTE prepended when it uses ``sales``."""
-    body = text(name).strip().rstrip(";")
-    if "-- uses: sales" not in body:
+    lines = text(name).strip().rstrip(";").splitlines()
+    uses_sales = any(line.strip() == "-- uses: sales" for line in lines)
+    body = "\n".join(line for line in lines if not line.lstrip().startswith("--")).strip()
+    if not uses_sales:
         return body
-    sales = text("curated_sales").strip().rstrip(";")
-    body = body.replace("-- uses: sales", "").strip()
+    sales = "\n".join(
+        line for line in text("curated_sales").strip().rstrip(";").splitlines()
+        if not line.lstrip().startswith("--")
+    )
     if body.upper().startswith("WITH "):
         return f"WITH sales AS ({sales}),\n{body[5:]}"
     return f"WITH sales AS ({sales})\n{body}"
