@@ -322,12 +322,15 @@ def sales_by_weekday(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_month(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per branch and month.
+def approx_distinct_customers_month(sales: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct customers per branch and month from mergeable HLL sketches.
 
-    Sketches merge map-side, so memory per group is fixed whatever the group's size.
+    Each group keeps one DataSketches HLL sketch of at most 2^lg_config_k registers (about
+    4 KB at the default), merged map-side, so memory per group is fixed whatever the
+    group's size.  Small groups stay in the sketch's exact list mode; large ones have a
+    relative standard error of about 1.04 / sqrt(2^lg_config_k), 1.6% by default.
     """
     s = counted_sales(sales).where(F.col("IdCliente").isNotNull())
     return s.groupBy("IdSucursal", month_of("Fecha").alias("month")).agg(
-        F.approx_count_distinct("IdCliente", rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("IdCliente", lg_config_k)).cast("double").alias("customers_estimate")
     )
