@@ -54,6 +54,54 @@ def validate_references(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def cleaning_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw column that the specs type (not text): how many non-NULL raw values do not
+    parse and become NULL in the curated zone, and their share of the non-NULL values.
+
+    One aggregate per table; renames follow the specs, so the report names raw columns.
+    """
+    from pyspark.sql import functions as F
+
+    from tidyzone.functions.parse import parse_as
+    from tidyzone.plans.retail import RETAIL_SPECS
+
+    frames = []
+    for name, spec in RETAIL_SPECS.items():
+        raw = read_raw(spark, root, name)
+        back = {new: old for old, new in spec.renames}
+        typed = [
+            (back.get(c, c), kind)
+            for c, kind in spec.columns
+            if kind != "string" and back.get(c, c) in raw.columns
+            and dict(raw.dtypes)[back.get(c, c)] == "string"
+        ]
+        if not typed:
+            continue
+        aggs = []
+        for col, kind in typed:
+            present = F.col(col).isNotNull()
+            aggs += [
+                F.count_if(present).alias(f"{col}__present"),
+                F.count_if(present & parse_as(F.col(col), kind).isNull()).alias(f"{col}__lost"),
+            ]
+        row_frame = raw.agg(*aggs)
+        pairs = F.array(*[
+            F.struct(
+                F.lit(col).alias("column_name"),
+                F.lit(kind).alias("target_type"),
+                F.col(f"{col}__present").alias("non_null_values"),
+                F.col(f"{col}__lost").alias("unparsed_values"),
+            )
+            for col, kind in typed
+        ])
+        frames.append(row_frame.select(F.lit(name).alias("table_name"), F.inline(pairs)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    share = F.when(F.col("non_null_values") > 0, F.col("unparsed_values") / F.col("non_null_values"))
+    return out.withColumn("unparsed_share", share.cast("double"))
+
+
 def quarantine_sales(
     spark: SparkSession, root: str, output_root: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
