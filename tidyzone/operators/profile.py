@@ -118,9 +118,9 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column with at least one missing value: the count and the percentage
     of the table's rows (half-up to 2 places).  Filtered on the count, so rare misses stay."""
     counts = _union_all([column_missing_counts(n, df) for n, df in tables.items()])
-    pct = F.round(
-        F.col("missing_count").cast("decimal(38,0)") * 100 / F.col("row_count"), 2
-    ).cast("decimal(5,2)")
+    from tidyzone.operators.stats import half_up_mean
+
+    pct = half_up_mean(F.col("missing_count") * 100, F.col("row_count"), 2).cast("decimal(5,2)")
     return counts.where(F.col("missing_count") > 0).select(
         "table_name", "column_name", "missing_count", pct.alias("missing_pct")
     )
@@ -236,23 +236,38 @@ def distinct_values(
     )
 
 
-def null_and_distinct_counts(name: str, df: DataFrame) -> DataFrame:
-    """Per column: ``null_count`` and ``distinct_count`` (NULL one value), in long format.
+def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The long profile report: ``table_name, column_name, metric, value``.
 
-    Missing values are counted in one aggregate; distinct values with one ``unpivot`` and
-    one shuffle over ``(column, value)``.
+    Table metrics (column NULL): ``row_count``, ``column_count``, ``duplicate_groups``,
+    ``surplus_rows``.  Column metrics: ``null_count`` (NULL, NaN or NaN text) and
+    ``distinct_count`` (NULL one value).  Row and missing counts come from one aggregate
+    per table, duplicates from one grouping on all columns per table, and the distinct
+    counts of every column of every table from a single unpivot and one shuffle.
     """
-    missing = column_missing_counts(name, df).select(
-        "table_name",
-        "column_name",
-        F.lit("null_count").alias("metric"),
+    no_column = F.lit(None).cast("string").alias("column_name")
+    missing = _union_all([column_missing_counts(n, df) for n, df in tables.items()])
+    rows = missing.groupBy("table_name").agg(F.max("row_count").alias("value")).select(
+        "table_name", no_column, F.lit("row_count").alias("metric"), F.col("value").cast("bigint")
+    )
+    widths = [(n, len(df.columns)) for n, df in tables.items()]
+    shape = missing.sparkSession.createDataFrame(widths, "table_name string, value bigint").select(
+        "table_name", no_column, F.lit("column_count").alias("metric"), "value"
+    )
+    dups = duplicate_count(tables)
+    dup_metrics = [
+        dups.select("table_name", no_column, F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
+        for m in ("duplicate_groups", "surplus_rows")
+    ]
+    nulls = missing.select(
+        "table_name", "column_name", F.lit("null_count").alias("metric"),
         F.col("missing_count").cast("bigint").alias("value"),
     )
+    long = _union_all([_long_text(n, df, df.columns) for n, df in tables.items()])
     distinct = (
-        _long_text(name, df, df.columns)
-        .distinct()
+        long.distinct()
         .groupBy("table_name", "column_name")
         .agg(F.count(F.lit(1)).alias("value"))
         .select("table_name", "column_name", F.lit("distinct_count").alias("metric"), "value")
     )
-    return missing.unionByName(distinct)
+    return _union_all([rows, shape, *dup_metrics, nulls, distinct])

@@ -48,23 +48,7 @@ def profile_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The profile of every raw table: the long metric report plus the detailed reports
     (previews, schemas, stray characters, distinct values, outliers)."""
     tables = raw_reports.raw_tables(spark, root)
-    shape = profile.table_shape(tables)
-    table_metrics = shape.select(
-        "table_name", F.lit(None).cast("string").alias("column_name"),
-        F.lit("row_count").alias("metric"), F.col("row_count").cast("bigint").alias("value"),
-    ).unionByName(shape.select(
-        "table_name", F.lit(None).cast("string").alias("column_name"),
-        F.lit("column_count").alias("metric"), F.col("column_count").cast("bigint").alias("value"),
-    ))
-    dups = profile.duplicate_count(tables)
-    for metric in ("duplicate_groups", "surplus_rows"):
-        table_metrics = table_metrics.unionByName(dups.select(
-            "table_name", F.lit(None).cast("string").alias("column_name"),
-            F.lit(metric).alias("metric"), F.col(metric).cast("bigint").alias("value"),
-        ))
-    report = table_metrics
-    for name, df in tables.items():
-        report = report.unionByName(profile.null_and_distinct_counts(name, df))
+    report = profile.profile_metrics(tables)
     previews = {
         name: df.limit(10) for name, df in tables.items()
     }
