@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows with a non-NULL key.
 
-    One pass over the rows: the per-key counts are combined map-side, so only one small
-    row per key and map task is shuffled.  The total N is the sum of those counts, taken
-    over the (one row per key) count table rather than by scanning the rows again.  The
-    counts are exact, so every reported estimate is within any error bound.
+    The per-key counts are combined map-side, so only one small row per key and map task
+    is shuffled; the total N is a separate count of the key column (one number to the
+    driver).  Counts are exact, so every reported estimate lies within any error bound.
     """
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
-    with_total = counts.withColumn("_n", F.sum("_lines").over(Window.partitionBy()))
-    kept = with_total.where(F.col("_lines") >= F.col("_n") * F.lit(min_share))
+    keyed = df.select(key).where(F.col(key).isNotNull())
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+    kept = counts.where(F.col("_lines") >= F.lit(min_share * total))
     return kept.select(
         key,
         F.col("_lines").cast("double").alias("lines_estimate"),
-        (F.col("_lines") / F.col("_n")).cast("double").alias("share"),
+        (F.col("_lines") / F.lit(float(total))).cast("double").alias("share"),
     )
 
 
