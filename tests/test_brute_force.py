@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force computations, held-out
+"""Queries without expected-result SQL, checked against brute-force computations, held-out
 accuracy or the laws they promise, on the sf0.01 tables."""
 
 import math

@@ -1,4 +1,4 @@
-"""Data-quality operators: spelling reviews, name matching, reference checks, quarantine.
+"""Data-quality operators: spelling reviews, name matching, foreign-key checks, quarantine.
 
 Fact-to-dimension checks pre-aggregate the fact side to one row per distinct key before
 joining, so the join sees distinct keys (with their row counts), not every fact row.

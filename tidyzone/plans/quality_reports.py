@@ -1,4 +1,4 @@
-"""Data-quality jobs over the raw zone: spelling reviews, name links, reference checks and
+"""Data-quality jobs over the raw zone: spelling reviews, name links, foreign-key checks and
 the quarantine of sale lines that cannot be loaded."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""Expected-result SQL (DuckDB dialect) stating what several reports return.
 
 Each file is named for what it computes and reads the raw tables as views named after
 them (``venta``, ``producto``...).  A file may start from the curated sales rows by

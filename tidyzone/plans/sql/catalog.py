@@ -1,6 +1,6 @@
-"""Which reference SQL file states the result of which report."""
+"""Which expected-result SQL file states the result of which report."""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "clean_venta": "curated_sales",
     "clean_compra": "curated_purchases",
     "clean_gasto": "curated_expenses",
