@@ -185,3 +185,37 @@ def test_repair_keeps_row_count_and_order_of_columns(spark):
     out = stats.repair_and_impute(df, "seg", repair=["v"], impute=["v"])
     assert out.columns == df.columns
     assert out.count() == 200
+
+
+def test_hot_segment_spread_over_tasks_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(i, 1, rnd.randint(0, 40000)) for i in range(30000)]
+    rows += [(30000 + i, None if i % 2 else 2, rnd.randint(0, 50)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, seg int, v int")
+    # Keep the range partitions apart so the big segment really spans several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = df.groupBy("seg", "v").count()
+        spread = (
+            counts.repartitionByRange("seg", "v").withColumn("p", F.spark_partition_id())
+            .where("seg = 1").select("p").distinct().count()
+        )
+        assert spread > 1
+        got = {r["seg"]: r for r in stats.column_statistics(df, "seg", ["v"], floor=None).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = {}
+    for _, seg, v in rows:
+        groups.setdefault(seg, []).append(v)
+    for seg, values in groups.items():
+        values.sort()
+        n = len(values)
+        q1 = next(v for i, v in enumerate(values) if 4 * (i + 1) >= n and (i + 1 == n or values[i + 1] != v))
+        q3 = next(v for i, v in enumerate(values) if 4 * (i + 1) >= 3 * n and (i + 1 == n or values[i + 1] != v))
+        counts = {}
+        for v in values:
+            counts[v] = counts.get(v, 0) + 1
+        mode = min(v for v, c in counts.items() if c == max(counts.values()))
+        assert (int(got[seg]["q1"]), int(got[seg]["q3"]), int(got[seg]["mode"]), got[seg]["n"]) == (q1, q3, mode, n)

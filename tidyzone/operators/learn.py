@@ -11,9 +11,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyzone.operators.stats import running_counts
+
 # ---- product type from its description -----------------------------------------------
 
 
@@ -70,11 +72,13 @@ def type_holdout_accuracy(products: DataFrame, seed: int = 42, train_share: floa
 
 
 def _median_table(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Exact lower median of ``value`` per key group (a value that occurs in the group)."""
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    whole = Window.partitionBy(*keys)
-    running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"_cum": F.sum("_c").over(running), "_tot": F.sum("_c").over(whole)})
+    """Exact lower median of ``value`` per key group (a value that occurs in the group).
+
+    Running counts come from :func:`tidyzone.operators.stats.running_counts`, so a group
+    with very many distinct values is still split over many tasks.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_counts(counts, keys, value, "_c")
     return ranked.groupBy(*keys).agg(
         F.min(F.when(F.col("_cum") * 2 >= F.col("_tot"), F.col(value))).alias(name),
         F.sum("_c").alias(f"{name}_support"),

@@ -4,10 +4,10 @@ Design for skewed segments.  One segment (a best-selling product, say) may hold
 share of all rows.  Every exact statistic here is therefore computed from a *value-count
 table* ``(column, segment..., value, n)``: a ``groupBy`` whose partial aggregation combines
 the hot segment's rows map-side, so after the shuffle a segment costs one row per distinct
-value, not one row per sale.  One window pass over that table (partitioned by column and
-segment, ordered by value) yields the running count for the quartiles, the largest count
-for the mode, and - because a repaired value depends only on the value and its segment's
-bounds - the sums behind the post-repair means.  Several columns share the same pass.
+value, not one row per sale.  Running counts for the quartiles come from
+:func:`running_counts`, which range-partitions that table so even a segment with very many
+distinct values is spread over many tasks; the mode and the sums behind the post-repair
+means are plain aggregations.  Several columns share the same pass.
 
 Statistics go back to the rows through one null-safe equi-join on the segment (NULL is a
 segment of its own).  The statistics side has one row per segment, so adaptive execution
@@ -67,6 +67,37 @@ def _bounds(q1: Column, q3: Column, k: float, floor: float | None) -> tuple[Colu
     return lower, q3 + kk * (q3 - q1)
 
 
+def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Adds ``_cum`` (count of values at or below this one in its key group) and ``_tot``
+    (the group's count) to a value-count table, without gathering a group in one task.
+
+    The table is range-partitioned on (keys, value), so a group with very many distinct
+    values is split over several tasks in value order.  Each task's slice of each group is
+    totalled, a small window over those slice totals gives every slice its offset, and
+    the running count inside a slice is that offset plus a window over the slice alone.
+    """
+    ranged = counts.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
+    slices = ranged.groupBy("_slice", *keys).agg(F.sum(count).alias("_slice_n"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        F.col("_slice").alias("_o_slice"),
+        *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_slice_n").over(group).alias("_tot"),
+    )
+    cond = ranged["_slice"] == offsets["_o_slice"]
+    for i, k in enumerate(keys):
+        cond = cond & ranged[k].eqNullSafe(offsets[f"_o_{i}"])
+    placed = ranged.join(offsets, cond, "inner")
+    inside = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return placed.withColumn("_cum", F.col("_offset") + F.sum(count).over(inside)).drop(
+        "_slice", "_o_slice", "_offset", *[f"_o_{i}" for i in range(len(keys))]
+    )
+
+
 def column_statistics(
     df: DataFrame,
     segment: SegmentCols,
@@ -95,21 +126,20 @@ def column_statistics(
         .groupBy(_COL, *segs, _V)
         .agg(F.count(F.lit(1)).alias(_N))
     )
-    whole = Window.partitionBy(_COL, *segs)
-    running = whole.orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns(
-        {
-            "_cum": F.sum(_N).over(running),
-            "_tot": F.sum(_N).over(whole),
-            "_top": F.max(_N).over(whole),
-        }
-    ).withColumns(
-        {
-            "q1": F.min(F.when(F.col("_cum") * 4 >= F.col("_tot"), F.col(_V))).over(whole),
-            "q3": F.min(F.when(F.col("_cum") * 4 >= F.col("_tot") * 3, F.col(_V))).over(whole),
-            "mode": F.min(F.when(F.col(_N) == F.col("_top"), F.col(_V))).over(whole),
-        }
+    ranked = running_counts(counts, [_COL, *segs], _V, _N)
+    per_group = ranked.groupBy(_COL, *segs).agg(
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_tot"), F.col(_V))).alias("q1"),
+        F.min(F.when(F.col("_cum") * 4 >= F.col("_tot") * 3, F.col(_V))).alias("q3"),
+        F.min_by(F.col(_V), F.struct(-F.col(_N), F.col(_V))).alias("mode"),
+    )
+    cond = None
+    renamed = per_group.select(
+        *[F.col(c).alias(f"_g_{i}") for i, c in enumerate([_COL, *segs])], "q1", "q3", "mode"
     )
+    for i, c in enumerate([_COL, *segs]):
+        term = counts[c].eqNullSafe(renamed[f"_g_{i}"])
+        cond = term if cond is None else cond & term
+    ranked = counts.join(renamed, cond, "inner").drop(*[f"_g_{i}" for i in range(len(segs) + 1)])
     lower, upper = _bounds(F.col("q1"), F.col("q3"), k, floor)
     flagged = ranked.withColumns({"lower": lower, "upper": upper}).withColumn(
         "_out", (F.col(_V) < F.col("lower")) | (F.col(_V) > F.col("upper"))
