@@ -325,3 +325,14 @@ def test_warehouse_reads_back(spark, sf01):
 def test_ranked_reports_keep_ties(spark, sf01, name):
     df = getattr(sales_reports, name)(spark, sf01)
     assert df.where("rank < 1").count() == 0
+
+
+def test_curated_profile_counts_curated_rows(spark, sf001, tmp_path):
+    report = {(r["table_name"], r["column_name"], r["metric"]): r["value"]
+              for r in advanced.curated_profile(spark, sf001, str(tmp_path / "zone")).collect()}
+    for name in retail.RAW_TABLES:
+        assert report[(name, None, "row_count")] == retail.curated(spark, sf001, name).count()
+    assert ("cliente", "col10", "null_count") not in report
+    for (table, column, metric), value in report.items():
+        if metric == "distinct_count":
+            assert value <= report[(table, None, "row_count")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidyzone.functions.parse import parse_decimal
 from tidyzone.operators import approx, clean, geo, graph, learn, profile, stats
 from tidyzone.operators import sales as sales_ops
-from tidyzone.plans import raw_reports
+from tidyzone.plans import raw_reports, retail
 from tidyzone.plans.retail import GASTO, RETAIL_SPECS, VENTA, clean_table, curated, read_raw
 from tidyzone.session import fresh_folder
 from tidyzone.sources import parquet_zone
@@ -67,6 +67,18 @@ def profile_job(spark: SparkSession, root: str) -> DataFrame:
     return profile_reports(spark, root)["metrics"]
 
 
+def curated_profile(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    """The long profile report (row, column, duplicate, missing and distinct counts) of the
+    curated zone as written by the clean job, to compare with the raw zone's profile."""
+    curated_root = curated_root or fresh_folder(spark, "curated")
+    retail.clean_job(spark, root, curated_root).collect()
+    tables = {
+        name: parquet_zone.read_table(spark, f"{curated_root}/{name}", spec)
+        for name, spec in RETAIL_SPECS.items()
+    }
+    return profile.profile_metrics(tables)
+
+
 def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Each customer record with the smallest id of the group of records that share a
     phone or an address with it, directly or through other records."""
@@ -138,6 +150,7 @@ __all__ = [
     "stratified_sample_venta",
     "profile_job",
     "profile_reports",
+    "curated_profile",
     "customer_entity_resolution",
     "nearest_branch_per_customer",
     "predict_product_type",
