@@ -304,18 +304,25 @@ def curated(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
 
 
 def clean_job(
-    spark: SparkSession, raw_root: str, curated_root: str | None = None
+    spark: SparkSession, raw_root: str, curated_root: str | None = None, parallel: int = 4
 ) -> DataFrame:
     """Clean all eleven raw tables into ``curated_root`` (one folder per table).
 
     Returns one row per table: its name, the curated folder and its row count as read back.
     Each table is written with an overwrite, so a rerun after a stop replaces partial
-    output instead of appending to it.
+    output instead of appending to it.  Up to ``parallel`` tables are written as
+    concurrent Spark jobs, so the small dimensions share the cluster with the large facts
+    instead of waiting for them.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     curated_root = curated_root or fresh_folder(spark, "curated")
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(
+            pool.map(lambda n: (n, clean_and_write(spark, raw_root, n, curated_root)), RETAIL_SPECS)
+        )
     results = []
-    for name in RETAIL_SPECS:
-        back = clean_and_write(spark, raw_root, name, curated_root)
+    for name, back in written:
         results.append(
             back.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),

@@ -64,13 +64,22 @@ def partition_counts(spark: SparkSession, path: str, column: str, dtype: str) ->
 
 
 def csv_to_parquet(
-    tables: dict[str, DataFrame], zone_root: str, names: Sequence[str] | None = None
+    tables: dict[str, DataFrame],
+    zone_root: str,
+    names: Sequence[str] | None = None,
+    parallel: int = 4,
 ) -> list[str]:
     """Write each raw table to ``<zone_root>/<table>`` as Snappy Parquet, replacing what was
-    there; returns the folders written."""
-    written = []
-    for name in names or list(tables):
+    there; returns the folders written.  Up to ``parallel`` tables are written as
+    concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    chosen = list(names or tables)
+
+    def write(name: str) -> str:
         path = f"{zone_root}/{name}"
         write_table(tables[name], path)
-        written.append(path)
-    return written
+        return path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(write, chosen))
