@@ -210,3 +210,44 @@ def price_alerts(
         run(q)
         bounds.unpersist()
     return spark.read.parquet(sink)
+
+
+def quarantine_stream(
+    spark: SparkSession,
+    products: DataFrame,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply the sale load rules to arriving files: accepted lines to ``<sink>/accepted``,
+    broken ones with their first broken rule to ``<sink>/quarantine``.
+
+    The product list is a static table joined to every micro-batch.  Each batch writes
+    both outputs under its batch id, so a replayed batch overwrites its own files and
+    never duplicates rows.  Returns both outputs read back.
+    """
+    from tidyzone.operators.quality import sale_rule_violation
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = sale_rule_violation(batch, products).persist()
+        checked.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(
+            f"{sink}/accepted/batch={batch_id}"
+        )
+        checked.where("reason IS NOT NULL").select(
+            "IdVenta", "reason", "Fecha", "Precio", "Cantidad", "IdProducto"
+        ).write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        checked.unpersist()
+
+    writer = (
+        read_sales_stream(spark, source)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    q = writer.start()
+    if available_now:
+        run(q)
+    accepted = spark.read.schema(RAW_SALES_SCHEMA + ", batch bigint").parquet(f"{sink}/accepted")
+    quarantined = spark.read.parquet(f"{sink}/quarantine")
+    return accepted.drop("batch"), quarantined.drop("batch")
