@@ -6,70 +6,9 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
-from conftest import assert_same
 
 from tidyzone.operators import approx, geo, graph, merge
 from tidyzone.plans import advanced, quality_reports, raw_reports, retail, sales_reports, warehouse
-from tidyzone.plans.retail import PROVINCE_ALIASES
-from tidyzone.plans.sql import load
-
-
-def _case(column):
-    arms = " ".join(
-        "WHEN {c} IN ({vals}) THEN '{canon}'".format(
-            c=column, vals=", ".join("'" + s.replace("'", "''") + "'" for s in spellings), canon=canon
-        )
-        for canon, spellings in PROVINCE_ALIASES.items()
-    )
-    return f"CASE {arms} ELSE {column} END"
-
-
-def test_canonicalize_values_matches_sql(spark, sf01):
-    sql = f"SELECT ID, {_case('Provincia')} AS Provincia FROM cliente"
-    assert_same(raw_reports.canonicalize_values(spark, sf01), sf01, sql)
-
-
-def test_province_spelling_report_matches_sql(spark, sf01):
-    sql = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, Provincia AS spelling, {_case('Provincia')} AS canonical, count(*) AS rows "
-        f"FROM {t} GROUP BY Provincia"
-        for t in ("cliente", "sucursal")
-    )
-    assert_same(quality_reports.province_spelling_report(spark, sf01), sf01, sql)
-
-
-def test_clean_cliente_matches_sql(spark, sf01, tmp_path):
-    prov = _case("nullif(Provincia, ' ')")
-    sql = f"""SELECT ID AS IdCliente, {prov} AS Provincia, nullif(Nombre_y_Apellido, ' ') AS NombreCompleto,
-        nullif(Domicilio, ' ') AS Domicilio, nullif(Telefono, ' ') AS Telefono,
-        TRY_CAST(trunc(TRY_CAST(trim(nullif(Edad, ' ')) AS DECIMAL(38,10))) AS INTEGER) AS Edad,
-        nullif(Localidad, ' ') AS Localidad,
-        TRY_CAST(replace(trim(nullif(X, ' ')), ',', '.') AS DOUBLE) AS Longitud,
-        TRY_CAST(replace(trim(nullif(Y, ' ')), ',', '.') AS DOUBLE) AS Latitud FROM cliente"""
-    assert_same(retail.clean_cliente(spark, sf01, str(tmp_path)), sf01, sql)
-
-
-def test_clean_sucursal_matches_sql(spark, sf01, tmp_path):
-    sql = f"""SELECT ID AS IdSucursal, Sucursal, Direccion, upper(trim(Localidad)) AS Localidad,
-        {_case('Provincia')} AS Provincia,
-        TRY_CAST(replace(trim(Latitud), ',', '.') AS DOUBLE) AS Latitud,
-        TRY_CAST(replace(trim(Longitud), ',', '.') AS DOUBLE) AS Longitud FROM sucursal"""
-    assert_same(retail.clean_sucursal(spark, sf01, str(tmp_path)), sf01, sql)
-
-
-def test_revenue_by_province_year_matches_sql(spark, sf01):
-    sql = (
-        "-- uses: sales\n"
-        f"WITH b AS (SELECT ID, {_case('Provincia')} AS Provincia FROM sucursal) "
-        "SELECT b.Provincia, CAST(year(s.Fecha) AS INTEGER) AS year, "
-        "CAST(sum(s.Precio * s.Cantidad) AS DECIMAL(38,2)) AS revenue, count(DISTINCT s.IdCliente) AS customers "
-        "FROM sales s LEFT JOIN b ON s.IdSucursal = b.ID "
-        "WHERE s.Fecha IS NOT NULL AND s.Precio IS NOT NULL AND s.Cantidad IS NOT NULL "
-        "GROUP BY b.Provincia, year"
-    )
-    body = sql.replace("-- uses: sales\n", "")
-    full = "WITH sales AS (" + load("curated_sales") + "), " + body[len("WITH "):]
-    assert_same(sales_reports.revenue_by_province_year(spark, sf01), sf01, full)
 
 
 def test_column_names_and_schema(spark, sf01):

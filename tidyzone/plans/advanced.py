@@ -107,14 +107,19 @@ def predict_product_type(spark: SparkSession, root: str) -> DataFrame:
 def impute_quantity_model(spark: SparkSession, root: str) -> DataFrame:
     """Model-based quantities for curated sale lines whose quantity is missing or zero.
 
-    Reads the curated sales after outlier repair but before mean imputation.
+    Reads the curated sales after outlier repair but before mean imputation; those rows
+    feed several model tables, so they are checkpointed once to the shared checkpoint
+    folder rather than recomputed for each.
     """
+    from tidyzone.session import ensure_checkpoint_dir
+
     spec = RETAIL_SPECS["venta"]
     repaired_only = clean_table(
         read_raw(spark, root, "venta"),
         type(spec)(**{**spec.__dict__, "impute": ()}),
-    )
-    return learn.impute_quantity_model(repaired_only)
+    ).select("IdVenta", "IdProducto", "IdCanal", "IdSucursal", "Precio", "Cantidad")
+    ensure_checkpoint_dir(spark)
+    return learn.impute_quantity_model(repaired_only.checkpoint())
 
 
 def forecast_branch_revenue(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:

@@ -51,4 +51,18 @@ EXPECTED_SQL = {
     "running_revenue_by_branch": "running_revenue_by_branch",
     "monthly_active_customers": "monthly_active_customers",
     "sales_by_weekday": "sales_by_weekday",
+    "canonicalize_values": "canonical_customer_provinces",
+    "province_spelling_report": "province_spellings_by_table",
+    "clean_cliente": "curated_customers",
+    "clean_sucursal": "curated_branches",
+    "revenue_by_province_year": "revenue_by_province_year",
+    "drop_empty_columns": "customers_without_empty_columns",
+    "rename_columns": "customers_with_warehouse_names",
+    "trim_headers": "products_with_trimmed_headers",
+    "heavy_hitter_products": "heavy_hitter_products",
+    "write_curated": "expense_partition_counts",
+    "partitioned_table": "products_per_type",
+    "external_table": "curated_branches",
+    "publish_job": "warehouse_row_counts",
+    "column_names": "raw_column_names",
 }
