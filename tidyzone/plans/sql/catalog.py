@@ -65,4 +65,8 @@ EXPECTED_SQL = {
     "external_table": "curated_branches",
     "publish_job": "warehouse_row_counts",
     "column_names": "raw_column_names",
+    "profile_job": "raw_profile_metrics",
+    "schema_report": "raw_schema",
+    "cleaning_losses": "cleaning_losses",
+    "nearest_branch_per_customer": "nearest_branch",
 }
