@@ -12,7 +12,7 @@ from tidyzone.functions.parse import parse_decimal
 from tidyzone.operators import approx, clean, geo, graph, learn, profile, stats
 from tidyzone.operators import sales as sales_ops
 from tidyzone.plans import raw_reports, retail
-from tidyzone.plans.retail import GASTO, RETAIL_SPECS, VENTA, clean_table, curated, read_raw
+from tidyzone.plans.retail import GASTO, RETAIL_SPECS, clean_table, curated, read_raw
 from tidyzone.session import fresh_folder
 from tidyzone.sources import parquet_zone
 
@@ -164,5 +164,4 @@ __all__ = [
     "cluster_customer_locations",
     "expense_anomaly_score",
     "write_curated",
-    "VENTA",
 ]
