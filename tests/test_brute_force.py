@@ -275,3 +275,13 @@ def test_curated_profile_counts_curated_rows(spark, sf001, tmp_path):
     for (table, column, metric), value in report.items():
         if metric == "distinct_count":
             assert value <= report[(table, None, "row_count")]
+
+
+def test_reports_read_a_written_curated_zone(spark, sf001, tmp_path):
+    zone = str(tmp_path / "curated")
+    retail.clean_job(spark, sf001, zone).collect()
+    for name in ("revenue_by_branch_month", "sales_by_weekday", "supplier_spend_year"):
+        report = getattr(sales_reports, name)
+        from_zone, from_raw = report(spark, sf001, zone), report(spark, sf001)
+        assert from_zone.count() == from_raw.count()
+        assert from_zone.exceptAll(from_raw).count() == 0

@@ -299,8 +299,14 @@ def curated_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     return clean_table(read_raw(spark, raw_root, "venta"), VENTA)
 
 
-def curated(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    return clean_table(read_raw(spark, raw_root, name), RETAIL_SPECS[name])
+def curated(
+    spark: SparkSession, raw_root: str, name: str, curated_root: str | None = None
+) -> DataFrame:
+    """A curated table: read from ``curated_root`` when given, else cleaned from raw."""
+    spec = RETAIL_SPECS[name]
+    if curated_root:
+        return parquet_zone.read_table(spark, f"{curated_root}/{name}", spec)
+    return clean_table(read_raw(spark, raw_root, name), spec)
 
 
 def clean_job(

@@ -1,9 +1,10 @@
 """Business reports on the curated sales, each runnable straight from the raw zone.
 
-Each function builds the curated tables it needs with the same spec-driven cleaning as
-the clean job (nothing is written), then runs the report operator from
-:mod:`tidyzone.operators.sales`.  On a cluster where the clean job has already published
-the curated zone, call the operators on those tables instead.
+Each function takes the curated tables it needs from ``curated_root`` when given (the
+folders the clean job wrote), and otherwise builds them from the raw zone with the same
+spec-driven cleaning as the clean job (nothing is written); then it runs the report
+operator from :mod:`tidyzone.operators.sales`.  Reading a written curated zone is the
+production path: the cleaning runs once, not once per report.
 """
 
 from __future__ import annotations
@@ -14,73 +15,73 @@ from tidyzone.operators import sales as ops
 from tidyzone.plans.retail import curated
 
 
-def revenue_by_branch_month(spark: SparkSession, root: str) -> DataFrame:
-    return ops.revenue_by_branch_month(curated(spark, root, "venta"))
+def revenue_by_branch_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.revenue_by_branch_month(curated(spark, root, "venta", curated_root))
 
 
-def revenue_by_province_year(spark: SparkSession, root: str) -> DataFrame:
-    return ops.revenue_by_province_year(curated(spark, root, "venta"), curated(spark, root, "sucursal"))
+def revenue_by_province_year(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.revenue_by_province_year(curated(spark, root, "venta", curated_root), curated(spark, root, "sucursal", curated_root))
 
 
-def product_margin(spark: SparkSession, root: str) -> DataFrame:
-    return ops.product_margin(curated(spark, root, "venta"), curated(spark, root, "compra"))
+def product_margin(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.product_margin(curated(spark, root, "venta", curated_root), curated(spark, root, "compra", curated_root))
 
 
-def branch_profit_month(spark: SparkSession, root: str) -> DataFrame:
-    return ops.branch_profit_month(curated(spark, root, "venta"), curated(spark, root, "gasto"))
+def branch_profit_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.branch_profit_month(curated(spark, root, "venta", curated_root), curated(spark, root, "gasto", curated_root))
 
 
-def channel_share_year(spark: SparkSession, root: str) -> DataFrame:
-    return ops.channel_share_year(curated(spark, root, "venta"), curated(spark, root, "canaldeventa"))
+def channel_share_year(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.channel_share_year(curated(spark, root, "venta", curated_root), curated(spark, root, "canaldeventa", curated_root))
 
 
-def employee_sales_rank(spark: SparkSession, root: str) -> DataFrame:
-    return ops.employee_sales_rank(curated(spark, root, "venta"))
+def employee_sales_rank(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.employee_sales_rank(curated(spark, root, "venta", curated_root))
 
 
-def top_products_per_type(spark: SparkSession, root: str) -> DataFrame:
-    return ops.top_products_per_type(curated(spark, root, "venta"), curated(spark, root, "producto"))
+def top_products_per_type(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.top_products_per_type(curated(spark, root, "venta", curated_root), curated(spark, root, "producto", curated_root))
 
 
-def delivery_delay_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return ops.delivery_delay_by_channel(curated(spark, root, "venta"))
+def delivery_delay_by_channel(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.delivery_delay_by_channel(curated(spark, root, "venta", curated_root))
 
 
-def supplier_spend_year(spark: SparkSession, root: str) -> DataFrame:
-    return ops.supplier_spend_year(curated(spark, root, "compra"), curated(spark, root, "proveedor"))
+def supplier_spend_year(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.supplier_spend_year(curated(spark, root, "compra", curated_root), curated(spark, root, "proveedor", curated_root))
 
 
-def expense_vs_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return ops.expense_vs_estimate(curated(spark, root, "gasto"), curated(spark, root, "tiposdegasto"))
+def expense_vs_estimate(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.expense_vs_estimate(curated(spark, root, "gasto", curated_root), curated(spark, root, "tiposdegasto", curated_root))
 
 
-def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return ops.customer_rfm(curated(spark, root, "venta"))
+def customer_rfm(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.customer_rfm(curated(spark, root, "venta", curated_root))
 
 
-def age_band_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return ops.age_band_revenue(curated(spark, root, "venta"), curated(spark, root, "cliente"))
+def age_band_revenue(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.age_band_revenue(curated(spark, root, "venta", curated_root), curated(spark, root, "cliente", curated_root))
 
 
-def stock_balance_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return ops.stock_balance_by_product(curated(spark, root, "venta"), curated(spark, root, "compra"))
+def stock_balance_by_product(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.stock_balance_by_product(curated(spark, root, "venta", curated_root), curated(spark, root, "compra", curated_root))
 
 
-def yoy_growth_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return ops.yoy_growth_by_type(curated(spark, root, "venta"), curated(spark, root, "producto"))
+def yoy_growth_by_type(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.yoy_growth_by_type(curated(spark, root, "venta", curated_root), curated(spark, root, "producto", curated_root))
 
 
-def running_revenue_by_branch(spark: SparkSession, root: str) -> DataFrame:
-    return ops.running_revenue_by_branch(curated(spark, root, "venta"))
+def running_revenue_by_branch(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.running_revenue_by_branch(curated(spark, root, "venta", curated_root))
 
 
-def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return ops.monthly_active_customers(curated(spark, root, "venta"))
+def monthly_active_customers(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.monthly_active_customers(curated(spark, root, "venta", curated_root))
 
 
-def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return ops.sales_by_weekday(curated(spark, root, "venta"), curated(spark, root, "calendario"))
+def sales_by_weekday(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.sales_by_weekday(curated(spark, root, "venta", curated_root), curated(spark, root, "calendario", curated_root))
 
 
-def approx_distinct_customers_month(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approx_distinct_customers_month(curated(spark, root, "venta"))
+def approx_distinct_customers_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return ops.approx_distinct_customers_month(curated(spark, root, "venta", curated_root))
