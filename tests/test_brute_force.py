@@ -285,3 +285,54 @@ def test_reports_read_a_written_curated_zone(spark, sf001, tmp_path):
         from_zone, from_raw = report(spark, sf001, zone), report(spark, sf001)
         assert from_zone.count() == from_raw.count()
         assert from_zone.exceptAll(from_raw).count() == 0
+
+
+def test_forecast_matches_least_squares(spark, sf001):
+    import numpy as np
+
+    from tidyzone.operators.sales import revenue_by_branch_month
+
+    monthly = revenue_by_branch_month(retail.curated(spark, sf001, "venta")).where("IdSucursal IS NOT NULL")
+    series = defaultdict(list)
+    for r in monthly.collect():
+        series[r["IdSucursal"]].append(((r["month"].year - 2000) * 12 + r["month"].month, float(r["revenue"])))
+    got = advanced.forecast_branch_revenue(spark, sf001).collect()
+    assert len(got) == 3 * len(series)
+    for r in got:
+        points = series[r["IdSucursal"]]
+        t = np.array([p[0] for p in points], dtype=float)
+        y = np.array([p[1] for p in points])
+        slope, intercept = np.polyfit(t, y, 1) if len(points) > 1 else (0.0, y.mean())
+        tf = (r["month"].year - 2000) * 12 + r["month"].month
+        assert math.isclose(r["forecast_revenue"], intercept + slope * tf, rel_tol=1e-6, abs_tol=1e-3)
+        assert tf > max(p[0] for p in points) and tf <= max(p[0] for p in points) + 3
+
+
+def test_clusters_assign_points_to_nearest_centre(spark, sf001):
+    rows = advanced.cluster_customer_locations(spark, sf001).collect()
+    centres = {r["cluster"]: (r["centre_lat"], r["centre_lon"]) for r in rows}
+    assert len(centres) == 8
+    for r in rows:
+        d = {c: (r["Latitud"] - a) ** 2 + (r["Longitud"] - b) ** 2 for c, (a, b) in centres.items()}
+        assert d[r["cluster"]] <= min(d.values()) + 1e-9
+
+
+def test_anomaly_scores_match_robust_z(spark, sf001):
+    rows = advanced.expense_anomaly_score(spark, sf001).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r["IdSucursal"], r["IdTipoGasto"], (r["Fecha"].month - 1) // 3 + 1 if r["Fecha"] else None)].append(r)
+
+    def lower_median(values):
+        values = sorted(values)
+        return values[max(0, math.ceil(0.5 * len(values)) - 1)]
+
+    for members in groups.values():
+        xs = [float(m["Monto"]) for m in members]
+        med = lower_median(xs)
+        mad = lower_median([abs(x - med) for x in xs])
+        for m in members:
+            assert math.isclose(m["expected_monto"], med, rel_tol=1e-9)
+            scale = mad * 1.4826 if mad > 0 else max(abs(med) * 0.01, 1e-9)
+            assert math.isclose(m["score"], abs(float(m["Monto"]) - med) / scale, rel_tol=1e-6)
+            assert m["is_anomaly"] == (m["score"] > 3.5)
