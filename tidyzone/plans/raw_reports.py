@@ -198,21 +198,30 @@ def repair_outliers_until_stable(
 ) -> DataFrame:
     """Repeat price outlier replacement per product until a pass changes nothing.
 
-    Each pass recomputes bounds and modes from the current prices.  The prices of each
-    pass are checkpointed to the shared checkpoint folder, so lineage stays short and a
-    lost executor does not recompute earlier passes.
+    Each pass recomputes bounds and modes from the current prices.  A product whose prices
+    did not change in a pass would get the same bounds and mode again, so it is final:
+    later passes only revisit the products that changed in the pass before, and the rest
+    is set aside.  Every pass's result is checkpointed to the shared checkpoint folder, so
+    lineage stays short and a lost executor does not recompute earlier passes.
+    ``passes`` counts the passes that changed something.
     """
     ensure_checkpoint_dir(spark)
-    prices = _deduped_sales(spark, root).select("IdVenta", "IdProducto", "Precio")
-    prices = prices.checkpoint()
+    active = _deduped_sales(spark, root).select("IdVenta", "IdProducto", "Precio").checkpoint()
+    settled: list[DataFrame] = []
     changed_passes = 0
     for _ in range(max_passes):
-        nxt = _one_repair_pass(prices).checkpoint()
-        if nxt.where(F.col("_changed")).limit(1).count() == 0:
+        moved = _one_repair_pass(active).checkpoint()
+        changed = moved.where(F.col("_changed")).select(F.col("IdProducto").alias("_k")).distinct()
+        if changed.limit(1).count() == 0:
             break
         changed_passes += 1
-        prices = nxt.drop("_changed")
-    return prices.select(
+        match = moved["IdProducto"].eqNullSafe(changed["_k"])
+        settled.append(moved.join(changed, match, "left_anti").drop("_changed"))
+        active = moved.join(changed, match, "left_semi").drop("_changed")
+    result = active
+    for part in settled:
+        result = result.unionByName(part)
+    return result.select(
         "IdVenta", "IdProducto", "Precio", F.lit(changed_passes).cast("int").alias("passes")
     )
 
