@@ -336,3 +336,14 @@ def test_anomaly_scores_match_robust_z(spark, sf001):
             scale = mad * 1.4826 if mad > 0 else max(abs(med) * 0.01, 1e-9)
             assert math.isclose(m["score"], abs(float(m["Monto"]) - med) / scale, rel_tol=1e-6)
             assert m["is_anomaly"] == (m["score"] > 3.5)
+
+
+def test_raw_zone_folders_written_by_ingest_are_readable(spark, sf001, tmp_path):
+    from tidyzone.sources import parquet_zone
+
+    zone = str(tmp_path / "raw")
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in retail.RAW_TABLES}
+    parquet_zone.csv_to_parquet(tables, zone)
+    assert retail.read_raw(spark, zone, "venta").count() == tables["venta"].count()
+    from_zone = raw_reports.iqr_bounds(spark, zone)
+    assert from_zone.exceptAll(raw_reports.iqr_bounds(spark, sf001)).count() == 0

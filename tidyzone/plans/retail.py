@@ -276,8 +276,14 @@ def clean_table(raw: DataFrame, spec: TableSpec, repair_and_impute: bool = True)
 
 
 def read_raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """One raw table, stored as ``<raw_root>/<name>.parquet``."""
-    return spark.read.parquet(f"{raw_root}/{name}.parquet")
+    """One raw table: ``<raw_root>/<name>.parquet`` (a file or folder), or else the table
+    folder ``<raw_root>/<name>`` as the ingest job writes it."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(f"{raw_root}/{name}.parquet")
+    except AnalysisException:
+        return spark.read.parquet(f"{raw_root}/{name}")
 
 
 def clean_and_write(
