@@ -1,0 +1 @@
+"""Structured Streaming loads of arriving raw sale files, restartable from checkpoints."""
