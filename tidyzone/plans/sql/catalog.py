@@ -69,4 +69,5 @@ EXPECTED_SQL = {
     "schema_report": "raw_schema",
     "cleaning_losses": "cleaning_losses",
     "nearest_branch_per_customer": "nearest_branch",
+    "customer_entity_resolution": "customer_groups",
 }
