@@ -70,4 +70,5 @@ EXPECTED_SQL = {
     "cleaning_losses": "cleaning_losses",
     "nearest_branch_per_customer": "nearest_branch",
     "customer_entity_resolution": "customer_groups",
+    "curated_profile": "curated_profile_metrics",
 }
