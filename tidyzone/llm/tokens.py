@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 #: Words kept per worker before it starts afresh; bounds memory to roughly 250 MB.
 MOST_WORDS = 1_200_000
@@ -19,7 +18,6 @@ MOST_WORDS = 1_200_000
 #: White space as tokenizers define it; Python also counts the four separators 1C to 1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _RUN = re.compile(f"{_OTHER}*{_SPACE}{_SPACE}+{_OTHER}*")
-_EDGE = re.compile(f"^{_SPACE}|{_SPACE}$")
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -33,26 +31,33 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}  # by word, for a word that follows a space
+        # By word, for a word that follows a space; a text's first word has a space before its key.
+        self.known: dict[str, bytes] = {}
         self.marks = dict(zip(".,", self.encode_whole([".", ","])))
+        small, large = self.encode_whole([" ab", " AB"])
+        self.ignores_case = small == large
 
     def encode(self, text: str) -> bytes:
         """All ids of one text."""
         first, *words = text.split(" ")
+        known = self.known
         try:
-            ids = b"".join(map(self.known.__getitem__, words))
+            ids = b"".join(map(known.__getitem__, words))
         except KeyError:
             if "" in words or not self._learn(words):
                 return self._around_runs(text)
-            ids = b"".join(map(self.known.__getitem__, words))
-        return self.encode_whole([first])[0] + ids if first else ids
+            ids = b"".join(map(known.__getitem__, words))
+        start = known.get(" " + first)
+        if start is None:
+            start = known[" " + first] = self.encode_whole([first])[0]
+        return start + ids
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts straight from the tokenizer."""
         found = []
         for k in range(0, len(texts), 2000):
             batch = self.tokenizer.encode_batch_fast(texts[k : k + 2000], add_special_tokens=False)
-            found += [np.array(x.ids, dtype="<u4").tobytes() for x in batch]
+            found += [array("I", x.ids).tobytes() for x in batch]
         return found
 
     def _learn(self, words: list[str]) -> bool:
@@ -61,17 +66,27 @@ class TextEncoder:
         if len(known) > MOST_WORDS:
             known.clear()
         new = [x for x in set(words) if x not in known]
-        if any(_EDGE.search(x) for x in new):
+        stems = {x: self._stem(x) for x in new}
+        if None in stems.values():
             return False
-        # A single full stop or comma after a letter or digit is a token group of its own.
-        stems = {
-            x: x[:-1] for x in new if x[-1] in ".," and x[-2:-1].isalnum() and len(x[-2].lower()) == 1
-        }
-        wanted = [x for x in {stems.get(x, x) for x in new} if x not in known]
+        wanted = [x for x in set(stems.values()) if x not in known]
         known.update(zip(wanted, self.encode_whole([" " + x for x in wanted])))
-        known.update((x, known[stem] + self.marks[x[-1]]) for x, stem in stems.items())
+        for word, stem in stems.items():
+            if word not in known:
+                known[word] = known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
         return True
 
+    def _stem(self, word: str) -> str | None:
+        """A word with the same ids but for a last full stop or comma; None at white space.
+
+        After a letter or digit a single mark is a token group of its own.
+        """
+        if word != word.strip():
+            return None
+        if word[-1] in ".," and word[-2:-1].isalnum() and len(word[-2].lower()) == 1:
+            word = word[:-1]
+        return word.lower() if self.ignores_case and word.isascii() else word
+
     def _around_runs(self, text: str) -> bytes:
         """Encode words beside runs of white space together with them, the rest word by word."""
         found, start = [], 0

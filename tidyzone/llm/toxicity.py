@@ -11,7 +11,9 @@ into a probability.
 
 from __future__ import annotations
 
+import heapq
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -58,7 +60,7 @@ def terms_of(text: bytes) -> set[bytes]:
 def log_odds(toxic: Counter, clean: Counter) -> dict[bytes, float]:
     """Words with clearly positive log-odds under an informative Dirichlet prior.
 
-    A word's log-odds are lowered by their standard deviation, so rare words need more
+    A word's log-odds are lowered by two standard deviations, so rare words need more
     evidence than frequent ones.
     """
     n_toxic, n_clean = sum(toxic.values()), sum(clean.values())
@@ -66,11 +68,11 @@ def log_odds(toxic: Counter, clean: Counter) -> dict[bytes, float]:
     found = {}
     for word, seen in toxic.items():
         other = clean.get(word, 0)
-        prior = PRIOR * (seen + other) / total
+        prior = 0.5 + PRIOR * (seen + other) / total
         odds_toxic = (seen + prior) / (n_toxic + PRIOR - seen - prior)
         odds_clean = (other + prior) / max(1.0, n_clean + PRIOR - other - prior)
-        spread = math.sqrt(1 / (seen + prior) + 1 / (other + prior + 0.5))
-        score = math.log(odds_toxic / odds_clean) - spread
+        spread = math.sqrt(1 / (seen + prior) + 1 / (other + prior))
+        score = math.log(odds_toxic / odds_clean) - 2 * spread
         if seen > 2 and score > LEAST_SCORE:
             found[word] = min(score, 12.0)
     return found
@@ -153,11 +155,31 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(weights[0])), float(weights[1])
 
 
-def fit(texts: list[bytes], toxic: list[int]) -> ToxicLexicon | None:
+def without_copies(texts: list[bytes]) -> list[int]:
+    """Places of texts that share neither of their two smallest shingle hashes with earlier ones.
+
+    Near copies share at least one almost always.  Left in, a text copied many times would
+    make all of its words look telling.
+    """
+    seen, kept = set(), []
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        shingles = (b" ".join(words[k : k + 5]) for k in range(max(1, len(words) - 4)))
+        smallest = set(heapq.nsmallest(2, set(map(zlib.crc32, shingles))))
+        if not smallest & seen:
+            kept.append(i)
+        seen |= smallest
+    return kept
+
+
+def fit(texts: list[bytes], toxic: list[int], share: float) -> ToxicLexicon | None:
     """Learn word scores on two thirds of the texts and the calibration on the rest.
 
+    ``share`` is the toxic part of all labelled documents; the texts may hold more of them.
     None if either class is missing.
     """
+    chosen = without_copies(texts)
+    texts, toxic = [texts[i] for i in chosen], [toxic[i] for i in chosen]
     labels = np.array(toxic)
     if len(set(toxic)) < 2:
         return None
@@ -173,6 +195,8 @@ def fit(texts: list[bytes], toxic: list[int]) -> ToxicLexicon | None:
     seen = [passages(text, lexicon) for text in texts]
     evidence = np.array([surprise(n, found, decay, scale) for n, found in seen])
     slope, intercept = fit_logistic(np.minimum(evidence[held], 20.0), labels[held])
+    sampled = (labels[held].sum() + 0.5) / (held.sum() + 1)
+    intercept += math.log(share / (1 - share)) - math.log(sampled / (1 - sampled))
     return ToxicLexicon(lexicon, decay, scale, slope, intercept)
 
 
@@ -194,6 +218,9 @@ def train(
         .groupBy(F.col(doc_id).alias("_id"))
         .agg(F.max(F.col(toxic).cast("int")).alias("_toxic"))
     )
+    marks = marks.withColumn("_toxic", (F.col("_toxic") > 0).cast("int"))
+    total, toxic_total = marks.agg(F.count("*"), F.sum("_toxic")).first()
+    share = ((toxic_total or 0) + 0.5) / (total + 1)
     sample = F.broadcast(balanced_sample(marks, "_toxic", per_class, 2))
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).cast("binary").alias("_text"))
     rows = (
@@ -203,7 +230,7 @@ def train(
         .collect()
     )
     rows.sort(key=lambda r: (r["_id"], bytes(r["_text"])))
-    return fit([bytes(r["_text"]) for r in rows], [int(r["_toxic"] > 0) for r in rows])
+    return fit([bytes(r["_text"]) for r in rows], [r["_toxic"] for r in rows], share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicLexicon | None, text: str = "text") -> DataFrame:
