@@ -187,25 +187,20 @@ def test_repair_keeps_row_count_and_order_of_columns(spark):
     assert out.count() == 200
 
 
-def test_hot_segment_spread_over_tasks_matches_brute_force(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_quartiles_of_many_values_match_brute_force(spark, reuse):
     import random
 
     rnd = random.Random(5)
     rows = [(i, 1, rnd.randint(0, 40000)) for i in range(30000)]
     rows += [(30000 + i, None if i % 2 else 2, rnd.randint(0, 50)) for i in range(200)]
     df = spark.createDataFrame(rows, "id int, seg int, v int")
-    # Keep the range partitions apart so the big segment really spans several tasks.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Stages that run again with other partitions must still agree with each other.
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        counts = df.groupBy("seg", "v").count()
-        spread = (
-            counts.repartitionByRange("seg", "v").withColumn("p", F.spark_partition_id())
-            .where("seg = 1").select("p").distinct().count()
-        )
-        assert spread > 1
         got = {r["seg"]: r for r in stats.column_statistics(df, "seg", ["v"], floor=None).collect()}
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.exchange.reuse")
     groups = {}
     for _, seg, v in rows:
         groups.setdefault(seg, []).append(v)

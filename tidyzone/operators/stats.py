@@ -5,8 +5,8 @@ share of all rows.  Every exact statistic here is therefore computed from a *val
 table* ``(column, segment..., value, n)``: a ``groupBy`` whose partial aggregation combines
 the hot segment's rows map-side, so after the shuffle a segment costs one row per distinct
 value, not one row per sale.  Running counts for the quartiles come from
-:func:`running_counts`, which range-partitions that table so even a segment with very many
-distinct values is spread over many tasks; the mode and the sums behind the post-repair
+:func:`running_counts`, which cuts each segment's values into ranges so even a segment with
+very many distinct values is spread over many tasks; the mode and the sums behind the post-repair
 means are plain aggregations.  Several columns share the same pass.
 
 Statistics go back to the rows through one null-safe equi-join on the segment (NULL is a
@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ _COL = "_st_column"
 _V = "_st_value"
 _N = "_st_n"
 
+#: Ranges that a segment's values are cut into for exact running counts.
+SLICES = 1024
+
 
 def _segments(segment: SegmentCols) -> list[str]:
     return [segment] if isinstance(segment, str) else list(segment)
@@ -71,30 +76,41 @@ def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: st
     """Adds ``_cum`` (count of values at or below this one in its key group) and ``_tot``
     (the group's count) to a value-count table, without gathering a group in one task.
 
-    The table is range-partitioned on (keys, value), so a group with very many distinct
-    values is split over several tasks in value order.  Each task's slice of each group is
-    totalled, a small window over those slice totals gives every slice its offset, and
-    the running count inside a slice is that offset plus a window over the slice alone.
+    Each group's values are cut into ``SLICES`` ranges of equal width between its smallest
+    and largest value.  A small window over the ranges' totals gives every range its offset,
+    and the running count inside a range is that offset plus a window over the range alone.
+    The ranges follow from the data only, so repeated or retried stages always agree.
     """
-    ranged = counts.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
-    slices = ranged.groupBy("_slice", *keys).agg(F.sum(count).alias("_slice_n"))
-    group = Window.partitionBy(*keys)
-    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
+    renamed = [F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)]
+
+    def same_group(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(and_, (left[k].eqNullSafe(right[f"_o_{i}"]) for i, k in enumerate(keys)))
+
+    ends = counts.groupBy(*keys).agg(
+        F.min(value).cast("double").alias("_low"),
+        F.max(value).cast("double").alias("_high"),
+        F.sum(count).alias("_tot"),
+    )
+    ends = ends.select(*renamed, "_low", "_high", "_tot")
+    place = (F.col(value).cast("double") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    slice_no = F.when(F.col("_high") > F.col("_low"), F.floor(place * (SLICES - 1))).otherwise(0)
+    dropped = [f"_o_{i}" for i in range(len(keys))]
+    sliced = counts.join(ends, same_group(counts, ends)).withColumn("_slice", slice_no)
+    sliced = sliced.drop("_low", "_high", *dropped)
+    totals = sliced.groupBy("_slice", *keys).agg(F.sum(count).alias("_slice_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
         F.col("_slice").alias("_o_slice"),
-        *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+        *renamed,
         F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_slice_n").over(group).alias("_tot"),
     )
-    cond = ranged["_slice"] == offsets["_o_slice"]
-    for i, k in enumerate(keys):
-        cond = cond & ranged[k].eqNullSafe(offsets[f"_o_{i}"])
-    placed = ranged.join(offsets, cond, "inner")
+    same_slice = sliced["_slice"] == offsets["_o_slice"]
+    placed = sliced.join(offsets, same_slice & same_group(sliced, offsets))
     inside = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return placed.withColumn("_cum", F.col("_offset") + F.sum(count).over(inside)).drop(
-        "_slice", "_o_slice", "_offset", *[f"_o_{i}" for i in range(len(keys))]
+        "_slice", "_o_slice", "_offset", *dropped
     )
 
 
@@ -303,6 +319,23 @@ def segment_mode(df: DataFrame, segment: SegmentCols, value: str) -> DataFrame:
     return counts.groupBy(*segs).agg(F.min_by(F.col(value), order).alias("mode_value"))
 
 
+def _kept_sums(
+    df: DataFrame, segs: list[str], columns: Sequence[str], zero_is_missing: bool
+) -> DataFrame:
+    """``column_statistics`` for means alone: one pass of sums, all other statistics NULL."""
+    kept = F.col(_V) != 0 if zero_is_missing else F.lit(True)
+    absent = F.lit(None).cast("decimal(28,6)")
+    return (
+        _long_values(df, segs, columns)
+        .groupBy(F.col(_COL).alias("column"), *segs)
+        .agg(
+            F.sum(F.when(kept, F.col(_V))).alias("kept_total"),
+            F.sum(F.when(kept, F.lit(1))).alias("kept_count"),
+        )
+        .withColumns({"lower": absent, "upper": absent, "mode": absent})
+    )
+
+
 def repair_and_impute(
     df: DataFrame,
     segment: SegmentCols,
@@ -328,7 +361,10 @@ def repair_and_impute(
     columns = list(dict.fromkeys([*repair, *impute]))
     if not columns:
         return df
-    stats = column_statistics(df, segs, columns, k, floor, zero_is_missing, repaired=repair)
+    if repair:
+        stats = column_statistics(df, segs, columns, k, floor, zero_is_missing, repaired=repair)
+    else:
+        stats = _kept_sums(df, segs, columns, zero_is_missing)
     wide_aggs = []
     for c in columns:
         mine = F.col("column") == F.lit(c)

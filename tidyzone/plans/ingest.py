@@ -25,13 +25,15 @@ def ingest_job(
     Returns one row per table: ``table_name, delimiter, row_count, column_count``, with
     the row count read back from the written folder.
     """
-    files = csv_lake.discover_files(spark, lake_root).join(
-        csv_lake.detect_delimiter(spark, lake_root, explicit), "path", "left"
+    files = csv_lake.list_files(spark, lake_root, explicit)
+    used: dict[str, set[str]] = {}
+    for f in files:
+        used.setdefault(f["table_name"], set()).add(f["delimiter"])
+    delimiters = spark.createDataFrame(
+        [(name, "".join(sorted(marks))) for name, marks in used.items()],
+        "table_name string, delimiter string",
     )
-    delimiters = files.groupBy("table_name").agg(
-        F.array_join(F.array_sort(F.collect_set("delimiter")), "").alias("delimiter")
-    )
-    tables = csv_lake.read_csv_tables(spark, lake_root, explicit)
+    tables = csv_lake.read_listed(spark, files)
     parquet_zone.csv_to_parquet(tables, raw_root)
     shapes = []
     for name in tables:

@@ -10,9 +10,10 @@ by executors.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidyzone.operators.clean import trim_headers
@@ -30,16 +31,18 @@ def table_name_of(path) -> F.Column:
 def discover_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Every file matching ``pattern`` under ``root`` at any depth: ``path, table_name``.
 
-    Uses the binary-file source with only the path selected, so file contents are never
-    read; files without data rows are listed too.
+    The paths come from Spark's own file listing, so contents are never read and files
+    without any content are listed too.
     """
-    files = (
+    listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .load(root)
-        .select("path")
+        .inputFiles()
     )
+    paths = [(unquote(p).replace("file:///", "file:/", 1),) for p in sorted(listed)]
+    files = spark.createDataFrame(paths, "path string")
     return files.select("path", table_name_of(F.col("path")).alias("table_name"))
 
 
@@ -63,7 +66,9 @@ def header_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> Data
     first = lines.where(F.col("_start") == 0).groupBy("path").agg(
         F.min_by("value", "_row").alias("header")
     )
-    return first.select("path", F.regexp_replace("header", "^\ufeff", "").alias("header"))
+    # File metadata writes paths as URIs; a plus sign there is a plus sign, not a space.
+    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return first.select(plain.alias("path"), F.regexp_replace("header", "^\ufeff", "").alias("header"))
 
 
 def delimiter_of(header) -> F.Column:
@@ -75,40 +80,56 @@ def delimiter_of(header) -> F.Column:
     return expr
 
 
-def detect_delimiter(
+def list_files(
     spark: SparkSession,
     root: str,
     explicit: Mapping[str, str] | None = None,
     pattern: str = "*.csv",
-) -> DataFrame:
-    """``path, delimiter`` for every CSV file under ``root``.
+) -> list[Row]:
+    """``path, table_name, header, delimiter`` of every CSV file under ``root``.
 
     ``explicit`` maps paths (as listed by :func:`discover_files`) to a delimiter to use as
-    given.  Raises ``ValueError`` naming every other file whose header holds none of the
-    candidates.  Only the paths of such files come back to the driver.
+    given.  Raises ``ValueError`` naming every file that is empty, and every other file
+    whose header holds none of the candidates, so no file is ever left out silently.
     """
-    detected = header_lines(spark, root, pattern).select(
-        "path", delimiter_of(F.col("header")).alias("delimiter")
-    )
-    if explicit:
-        given = spark.createDataFrame(list(explicit.items()), "path string, _given string")
-        detected = detected.join(given, "path", "left").select(
-            "path", F.coalesce("_given", "delimiter").alias("delimiter")
-        )
-    missing = [r["path"] for r in detected.where(F.col("delimiter").isNull()).select("path").collect()]
+    found = discover_files(spark, root, pattern).join(header_lines(spark, root, pattern), "path", "left")
+    rows = found.withColumn("delimiter", delimiter_of(F.col("header"))).orderBy("path").collect()
+    given = explicit or {}
+    files = [Row(**(r.asDict() | {"delimiter": given.get(r["path"], r["delimiter"])})) for r in rows]
+    empty = [r["path"] for r in files if r["header"] is None]
+    if empty:
+        raise ValueError(f"no header, the file is empty: {', '.join(empty)}")
+    missing = [r["path"] for r in files if r["delimiter"] is None]
     if missing:
-        raise ValueError(f"no delimiter (',', ';' or '|') in the header of: {', '.join(sorted(missing))}")
-    return detected
+        raise ValueError(f"no delimiter (',', ';' or '|') in the header of: {', '.join(missing)}")
+    return files
 
 
-def read_csv_table(spark: SparkSession, parts: list[tuple[str, str]]) -> DataFrame:
-    """One table from its ``(path, delimiter)`` parts: all columns text, named by the header
-    (padding trimmed), values exactly as written, empty fields NULL, no quoting."""
-    by_delimiter: dict[str, list[str]] = {}
-    for path, delim in parts:
-        by_delimiter.setdefault(delim, []).append(path)
+def detect_delimiter(
+    spark: SparkSession,
+    root: str,
+    explicit: Mapping[str, str] | None = None,
+    pattern: str = "*.csv",
+) -> DataFrame:
+    """``path, delimiter`` for every CSV file under ``root``; see :func:`list_files`."""
+    files = list_files(spark, root, explicit, pattern)
+    return spark.createDataFrame(
+        [(r["path"], r["delimiter"]) for r in files], "path string, delimiter string"
+    )
+
+
+def read_csv_table(spark: SparkSession, parts: Sequence[Row]) -> DataFrame:
+    """One table from its listed files: all columns text, named by the header (padding
+    trimmed), values exactly as written, empty fields NULL, no quoting.
+
+    Files are read together only if they share delimiter and header, and united by column
+    name, so a file with reordered columns keeps its values in the right ones.
+    """
+    alike: dict[tuple[str, str], list[str]] = {}
+    for part in parts:
+        alike.setdefault((part["delimiter"], part["header"]), []).append(part["path"])
     frames = []
-    for delim, paths in sorted(by_delimiter.items()):
+    for (delim, _), paths in sorted(alike.items()):
         df = (
             spark.read.option("header", "true")
             .option("sep", delim)
@@ -126,15 +147,16 @@ def read_csv_table(spark: SparkSession, parts: list[tuple[str, str]]) -> DataFra
     return out
 
 
+def read_listed(spark: SparkSession, files: Sequence[Row]) -> dict[str, DataFrame]:
+    """Every table of a file listing as an all-text DataFrame, files of one table unioned."""
+    grouped: dict[str, list[Row]] = {}
+    for r in files:
+        grouped.setdefault(r["table_name"], []).append(r)
+    return {name: read_csv_table(spark, parts) for name, parts in sorted(grouped.items())}
+
+
 def read_csv_tables(
     spark: SparkSession, root: str, explicit: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Every table under ``root`` as an all-text DataFrame, files of one table unioned."""
-    files = discover_files(spark, root).join(detect_delimiter(spark, root, explicit), "path", "left")
-    listing = files.select("table_name", "path", "delimiter").collect()
-    grouped: dict[str, list[tuple[str, str]]] = {}
-    for r in listing:
-        if r["delimiter"] is None:
-            continue
-        grouped.setdefault(r["table_name"], []).append((r["path"], r["delimiter"]))
-    return {name: read_csv_table(spark, parts) for name, parts in sorted(grouped.items())}
+    """Every table under ``root``, listed and read."""
+    return read_listed(spark, list_files(spark, root, explicit))
