@@ -14,6 +14,7 @@ from tidyzone.llm import (
     language_id,
     near_duplicates,
     packing,
+    suffix_tree,
     token_files,
     toxicity,
     url_filter,
@@ -127,3 +128,19 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by its own address or another one of the same page."""
     judged = url_filter.judge_urls(_read(spark, folder, "pages"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, learnt from nine tenths of them."""
+    docs = _read(spark, folder, "documents")
+    held_out = doc_hash(F.col("doc_id")) % 10 == 0
+    found = suffix_tree.score_texts(docs, "doc_id", "text", ~held_out)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
