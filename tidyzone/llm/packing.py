@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyzone.llm.tokens import encoder
+from tidyzone.llm.tokens import encoder, in_small_batches
 
 ID_BYTES = 4
 ROWS_AT_ONCE = 2000
@@ -135,7 +135,7 @@ def pack(
             names = [name for name, _ in result]
             return pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], names)
 
-        for batch in batches:
+        for batch in in_small_batches(batches):
             key_type = batch.schema.field(0).type
             for value, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = tokens.encode(body or "") + end

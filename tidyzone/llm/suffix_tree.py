@@ -24,19 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidyzone.llm.tokens import in_small_batches
 from tidyzone.session import ensure_checkpoint_dir
 
 HEAD_SHARE = 1e-6  # at most a million words have this share of all tokens
 FREQUENT_SHARE = 1e-5  # words from which a context is lengthened
-SLICE_TOKENS = 4_000_000
+SLICE_TOKENS = 2_000_000
 LEAST_SLICES = 16
-MOST_WORDS = 1_000_000  # words whose codes a worker keeps
+MOST_WORDS = 500_000  # words whose codes a worker keeps
 END = np.uint64(1)  # stands for the end of a text; words have their hashes
 SMOOTHING = 1.0  # occurrences that the root adds to a state
 LEAST_GAIN = 6.0  # natural-log gain from which a context is kept
 STEP = 2000.0  # root probabilities are stored as -log10 in steps of 1 / STEP
 RARE = 1 << 15  # marks a context word whose count only its slice knows
 HELD_OUT = 1 << 15
+BLOCK_ROWS = 1024  # documents packed together, less than HELD_OUT
 
 WORD_COUNTS = "word bigint, n bigint"
 PACKED = "slice int, first_row bigint, contexts binary, followers binary, roots binary, owners binary"
@@ -58,7 +60,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["word", "n"])
 
         found, ends = Counter(), 0
-        for batch in batches:
+        for batch in in_small_batches(batches):
             for text in batch.column(0).to_pylist():
                 found.update(words_of(text))
                 ends += 1
@@ -238,19 +240,18 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
             kinds |= {"score": pa.list_(pa.float64()), "log_counts": pa.list_(pa.float64())}
             kinds |= {"n_known": pa.list_(pa.int64()), "n_tokens": pa.list_(pa.int64())}
             blobs = ("contexts", "followers", "roots", "owners")
-            for start in range(0, batch.num_rows, HELD_OUT // 8):
-                part = batch.slice(start, HELD_OUT // 8)
+            for part in in_small_batches([batch], BLOCK_ROWS):
                 texts, flags = part.column(0).to_pylist(), part.column(1).to_pylist()
                 for made in packer.pack(texts, flags, row):
                     # Root scores are spread over the slices' tasks; they only pass through.
-                    kind = made["kind"] if made["kind"] >= 0 else -1 - row // (HELD_OUT // 8) % slices
+                    kind = made["kind"] if made["kind"] >= 0 else -1 - row // (BLOCK_ROWS) % slices
                     made["keys"] = part.column(2).to_pylist() if kind < 0 else None
                     columns = [pa.array([kind], pa.int32()), pa.array([row], pa.int64())]
                     columns += [pa.array([made.get(b)], pa.binary()) for b in blobs]
                     columns += [pa.array([made.get(k)], t) for k, t in kinds.items()]
                     names = ["slice", "first_row", *blobs, *kinds]
                     yield pa.RecordBatch.from_arrays(columns, names)
-                row += HELD_OUT // 8
+                row += BLOCK_ROWS
 
     def scored(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidyzone.llm.tokens import encoder
+from tidyzone.llm.tokens import encoder, in_small_batches
 
 BLOCK = 1024
 PART_IDS = 1 << 20
@@ -166,7 +166,7 @@ def write_token_files(
             return pa.RecordBatch.from_pydict(row)
 
         kind = None
-        for batch in batches:
+        for batch in in_small_batches(batches):
             kind = batch.schema.field(0).type
             for value, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 keys.append(value)

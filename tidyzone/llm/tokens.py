@@ -11,9 +11,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
-#: Words kept per worker before it starts afresh; bounds memory to roughly 250 MB.
-MOST_WORDS = 1_200_000
+import pyarrow as pa
+
+#: Words kept per worker before it starts afresh; bounds memory to roughly 200 MB.
+MOST_WORDS = 1_000_000
 
 #: White space as tokenizers define it; Python also counts the four separators 1C to 1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -31,26 +34,24 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # By word, for a word that follows a space; a text's first word has a space before its key.
+        # By word, for a word that follows a space; a line's first word has a space before its key.
         self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(".,", self.encode_whole([".", ","])))
-        small, large = self.encode_whole([" ab", " AB"])
+        *marks, self.newline, small, large = self.encode_whole([".", ",", "\n", " ab", " AB"])
+        self.marks = dict(zip(".,", marks))
         self.ignores_case = small == large
 
     def encode(self, text: str) -> bytes:
         """All ids of one text."""
-        first, *words = text.split(" ")
+        lines = [(" " + line).split(" ")[1:] for line in text.split("\n")]
+        for words in lines:
+            words[0] = " " + words[0]
         known = self.known
         try:
-            ids = b"".join(map(known.__getitem__, words))
+            return self.newline.join([b"".join(map(known.__getitem__, words)) for words in lines])
         except KeyError:
-            if "" in words or not self._learn(words):
+            if not self._learn([w for words in lines for w in words]):
                 return self._around_runs(text)
-            ids = b"".join(map(known.__getitem__, words))
-        start = known.get(" " + first)
-        if start is None:
-            start = known[" " + first] = self.encode_whole([first])[0]
-        return start + ids
+        return self.newline.join([b"".join(map(known.__getitem__, words)) for words in lines])
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts straight from the tokenizer."""
@@ -70,7 +71,8 @@ class TextEncoder:
         if None in stems.values():
             return False
         wanted = [x for x in set(stems.values()) if x not in known]
-        known.update(zip(wanted, self.encode_whole([" " + x for x in wanted])))
+        alone = [x[1:] if x[0] == " " else " " + x for x in wanted]
+        known.update(zip(wanted, self.encode_whole(alone)))
         for word, stem in stems.items():
             if word not in known:
                 known[word] = known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
@@ -81,7 +83,8 @@ class TextEncoder:
 
         After a letter or digit a single mark is a token group of its own.
         """
-        if word != word.strip():
+        bare = word.removeprefix(" ")
+        if not bare or bare != bare.strip():
             return None
         if word[-1] in ".," and word[-2:-1].isalnum() and len(word[-2].lower()) == 1:
             word = word[:-1]
@@ -98,9 +101,16 @@ class TextEncoder:
             found += self.encode_whole([text[first : run.end()]])
             start = run.end()
         rest = text[start:]
-        if start == 0 or not rest:
-            return b"".join(found) + (self.encode_whole([rest])[0] if rest else b"")
-        return b"".join(found) + self.encode(rest)
+        if rest:
+            found += self.encode_whole([rest]) if start == 0 else [self.encode(rest)]
+        return b"".join(found)
+
+
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def encoder(path: str) -> TextEncoder:
