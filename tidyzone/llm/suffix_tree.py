@@ -279,7 +279,9 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
                 "n_known": np.bincount(at, rare & (counts > 0)).astype(np.int64),
                 "n_tokens": np.zeros(len(unique), dtype=np.int64),
             }
-            keys = pa.nulls(len(unique), key_column)
+            telling = (found["score"] != 0) | (found["log_counts"] != 0) | (found["n_known"] > 0)
+            found = {name: values[telling] for name, values in found.items()}
+            keys = pa.nulls(int(telling.sum()), key_column)
         kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
         columns = [pa.array(found[n], kind) for n, kind in zip(names, kinds)]
         return pa.Table.from_arrays([*columns, keys], [*names, "key"])
