@@ -15,13 +15,21 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-#: Words kept per worker before it starts afresh; bounds memory to roughly 200 MB.
-MOST_WORDS = 1_000_000
+#: Words a worker learns before it lets those go that it has not met since the last time.
+#: At most twice as many are held, roughly 100 MB.
+MOST_WORDS = 250_000
 
 #: White space as tokenizers define it; Python also counts the four separators 1C to 1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _RUN = re.compile(f"{_OTHER}*{_SPACE}{_SPACE}+{_OTHER}*")
 
+#: Words of letters that tokenizers neither split nor normalize, other than to lower case.
+_PLAIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+#: Byte-level tokenizers show a byte as its Latin-1 character, or one from U+0100 on if that is not visible.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -36,9 +44,12 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # By word, for a word that follows a space; a line's first word has a space before its key.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         *marks, self.newline, small, large = self.encode_whole([".", ",", "\n", " ab", " AB"])
         self.marks = dict(zip(".,", marks))
         self.ignores_case = small == large
+        sample = " \u00e9a"
+        self.byte_level = self._encode_plain(sample) == self.encode_whole([sample])[0]
 
     def encode(self, text: str) -> bytes:
         """All ids of one text."""
@@ -65,19 +76,35 @@ class TextEncoder:
         """Make every word known; False if white space at a word's edge forbids it."""
         known = self.known
         if len(known) > MOST_WORDS:
+            self.older = known.copy()
             known.clear()
+        older = self.older
         new = [x for x in set(words) if x not in known]
+        known.update((x, older[x]) for x in new if x in older)
+        new = [x for x in new if x not in known]
         stems = {x: self._stem(x) for x in new}
         if None in stems.values():
             return False
         wanted = [x for x in set(stems.values()) if x not in known]
         alone = [x[1:] if x[0] == " " else " " + x for x in wanted]
-        known.update(zip(wanted, self.encode_whole(alone)))
+        known.update(zip(wanted, self._encode_words(alone)))
         for word, stem in stems.items():
             if word not in known:
                 known[word] = known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
         return True
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; plain ones skip the steps that would leave them as they are."""
+        plain = [self.byte_level and _PLAIN.fullmatch(w) is not None for w in words]
+        others = iter(self.encode_whole([w for w, simple in zip(words, plain) if not simple]))
+        return [self._encode_plain(w) if simple else next(others) for w, simple in zip(words, plain)]
+
+    def _encode_plain(self, word: str) -> bytes:
+        word = word if self.newline else word.lstrip()  # some tokenizers drop white space
+        word = word.lower() if self.ignores_case else word
+        shown = word.encode().decode("latin-1").translate(_SHOWN)
+        return array("I", [x.id for x in self.tokenizer.model.tokenize(shown)]).tobytes()
+
     def _stem(self, word: str) -> str | None:
         """A word with the same ids but for a last full stop or comma; None at white space.
 
