@@ -101,21 +101,25 @@ def test_nearest_branch_equals_brute_force(spark, sf01):
     assert n == len(got)
 
 
-def test_grid_search_equals_array_search(spark):
+def test_nearest_site_anywhere_on_the_globe(spark):
     # Made-up sites and points, including points near the antimeridian and a pole.
     import random
 
     rnd = random.Random(3)
     sites = [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(60)]
-    sites += [(100, 10.0, 179.9), (101, 85.0, 0.0)]
+    sites += [(100, 10.0, 179.9), (101, 85.0, 0.0), (102, 85.0, 0.0)]
     points = [(i, rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(300)]
-    points += [(1000, 10.0, -179.95), (1001, 89.0, 120.0)]
+    points += [(1000, 10.0, -179.95), (1001, 89.0, 120.0), (1002, 85.0, 0.0), (1003, None, 1.0)]
     s = spark.createDataFrame(sites, "sid int, Latitud double, Longitud double")
-    p = spark.createDataFrame(points, "pid int, Latitud double, Longitud double")
-    by_array = {r["pid"]: r["sid"] for r in geo.nearest_site(p, s, "pid", "sid").collect()}
-    by_grid = {r["pid"]: r["sid"] for r in geo.nearest_site(p, s, "pid", "sid", max_sites=1, cell_degrees=5.0).collect()}
-    assert by_array == by_grid
-    assert by_array[1000] == 100
+    p = spark.createDataFrame([*points, points[0]], "pid int, Latitud double, Longitud double")
+    rows = geo.nearest_site(p, s, "pid", "sid").collect()
+    assert len(rows) == len(points) + 1
+    got = {r["pid"]: r["sid"] for r in rows}
+    for pid, lat, lon in points[:-1]:
+        assert got[pid] == min((_haversine(lat, lon, y, x), sid) for sid, y, x in sites)[1]
+    assert got[1000] == 100 and got[1002] == 101 and got[1003] is None
+    none = geo.nearest_site(p, s.where("false"), "pid", "sid")
+    assert none.where("sid IS NULL").count() == len(points) + 1
 
 
 def test_heavy_hitters_exact(spark, sf01):
@@ -246,6 +250,17 @@ def test_repair_until_stable_reaches_a_fixed_point(spark, sf01):
     assert outside.where(F.col("Precio") != F.col("mode")).count() == 0
 
 
+def test_written_zone_is_published_without_cleaning(spark, sf001, tmp_path):
+    zone = str(tmp_path / "zone")
+    own = {"provinces": {"North": ("Valle Alto",)}}
+    retail.clean_job(spark, sf001, zone, spellings=own).collect()
+    # The raw folder does not exist, so nothing can be cleaned again.
+    published = warehouse.publish_job(spark, str(tmp_path / "none"), zone)
+    assert published.count() == len(retail.RETAIL_SPECS)
+    provinces = {r[0] for r in spark.table("retail_dw.cliente").select("Provincia").distinct().collect()}
+    assert "North" in provinces and "Valle Alto" not in provinces
+
+
 def test_warehouse_reads_back(spark, sf01):
     published = {r["table_name"]: r["row_count"] for r in warehouse.publish_job(spark, sf01).collect()}
     assert published["venta"] == retail.curated(spark, sf01, "venta").count()

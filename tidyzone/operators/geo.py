@@ -1,16 +1,14 @@
 """Great-circle distances and nearest-site assignment.
 
-The candidate sites (branches) are a dimension.  When their number is within
-``max_sites`` they travel to every task as one literal array, and each customer's
-nearest site is an ``array_min`` over the distances - a per-row expression with no join
-and no shuffle.  Larger site sets use an exact grid search: sites are copied into the
-cells around them, customers join their own cell, and customers whose answer could lie
-outside the searched block are searched again with a wider block.
+The nearest site is found on a grid: sites are copied into the cells around their own, and
+each point meets the sites of its cell.  Points whose answer could lie outside the searched
+cells are searched again on a grid of twice the cell size.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,116 +28,54 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def nearest_site(
-    points: DataFrame,
-    sites: DataFrame,
-    point_id: str,
-    site_id: str,
-    max_sites: int = 10_000,
-    cell_degrees: float = 1.0,
+    points: DataFrame, sites: DataFrame, point_id: str, site_id: str, columns: int = 256
 ) -> DataFrame:
     """``point_id, site_id, distance_km``: each point's nearest site (smaller id on ties).
 
-    ``points`` and ``sites`` carry ``Latitud`` and ``Longitud`` in decimal degrees.
-    """
-    located = sites.select(site_id, "Latitud", "Longitud")
-    n_sites = located.count()
-    if n_sites == 0:
-        return points.select(
-            point_id, F.lit(None).cast("bigint").alias(site_id), F.lit(None).cast("double").alias("distance_km")
-        )
-    if n_sites <= max_sites:
-        return _nearest_by_array(points, located, point_id, site_id)
-    return _nearest_by_grid(points, located, point_id, site_id, cell_degrees)
-
-
-def _nearest_by_array(points: DataFrame, sites: DataFrame, point_id: str, site_id: str) -> DataFrame:
-    rows = sites.collect()
-    array = F.array(
-        *[
-            F.struct(
-                F.lit(float(r["Latitud"])).alias("lat"),
-                F.lit(float(r["Longitud"])).alias("lon"),
-                F.lit(r[site_id]).cast("bigint").alias("id"),
-            )
-            for r in rows
-        ]
-    )
-    lat, lon = F.col("Latitud"), F.col("Longitud")
-    scored = F.transform(
-        array,
-        lambda s: F.struct(haversine_km(lat, lon, s["lat"], s["lon"]).alias("d"), s["id"].alias("id")),
-    )
-    best = F.array_min(scored)
-    return points.select(
-        point_id, best["id"].alias(site_id), best["d"].alias("distance_km")
-    )
-
-
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
-
-
-def _nearest_by_grid(
-    points: DataFrame, sites: DataFrame, point_id: str, site_id: str, size: float
-) -> DataFrame:
-    """Exact nearest site by growing square blocks of grid cells.
-
-    Cells are ``size`` degrees; longitude cells wrap around the antimeridian.  A point's
-    best site within the block of radius r cells is final when its distance does not
-    exceed a lower bound on the distance from the point to the block's border: r*size
-    degrees along a meridian, or - sideways - (2/pi) * r*size * cos(highest latitude in
-    the block) degrees.  Other points search again with a doubled radius; once the
-    block spans the globe every site is a candidate and all points settle.
+    ``points`` and ``sites`` carry ``Latitud`` and ``Longitud`` in decimal degrees.  The first
+    grid has ``columns`` cells around the globe, a power of two; each later one has half as
+    many, so a site is copied nine times at most in every round.  A site outside the nine
+    cells around a point is at least one cell away: along a meridian, or sideways, where
+    that is at least ``2 / pi * cos(latitude)`` as far.  A best site within that distance
+    is final.  On the last grid every site is a candidate.  Points without coordinates, and
+    all points if there are no sites, get NULL; repeated points stay separate.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    columns = int(math.ceil(360 / size))
-    pts = points.select(
-        point_id,
-        "Latitud",
-        "Longitud",
-        _cell(F.col("Latitud"), size).alias("_cy"),
-        F.pmod(_cell(F.col("Longitud"), size), F.lit(columns)).alias("_cx"),
+    located = sites.select(
+        F.col(site_id).alias("_site"), F.col("Latitud").alias("_lat"), F.col("Longitud").alias("_lon")
     )
-    done = None
-    remaining = pts
-    radius = 1
+    point = ["_row", point_id, "Latitud", "Longitud"]
+    remaining = points.withColumn("_row", F.monotonically_increasing_id()).select(*point).checkpoint()
+    steps = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y, x in product((-1, 0, 1), repeat=2)])
+    found = None
     while True:
-        whole = radius * size >= 180
-        rows_span = min(radius, int(math.ceil(180 / size)))
-        cols_span = min(radius, columns // 2 + 1)
-        copies = (
-            sites.select(
-                F.col(site_id).alias("_sid"),
-                F.col("Latitud").alias("_slat"),
-                F.col("Longitud").alias("_slon"),
-                F.explode(F.sequence(F.lit(-rows_span), F.lit(rows_span))).alias("dy"),
-            )
-            .withColumn("dx", F.explode(F.sequence(F.lit(-cols_span), F.lit(cols_span))))
-            .select(
-                "_sid",
-                "_slat",
-                "_slon",
-                (_cell(F.col("_slat"), size) + F.col("dy")).alias("_cy"),
-                F.pmod(_cell(F.col("_slon"), size) + F.col("dx"), F.lit(columns)).alias("_cx"),
-            )
-            .distinct()
+        size, last = 360 / columns, columns <= 2
+
+        def cell(degrees: str) -> Column:
+            return F.floor(F.col(degrees) / F.lit(size))
+
+        copies = located.withColumn("_step", F.explode(steps)).select(
+            *located.columns,
+            (cell("_lat") + F.col("_step.y")).alias("_cy"),
+            F.pmod(cell("_lon") + F.col("_step.x"), F.lit(columns)).alias("_cx"),
+        )
+        placed = remaining.withColumns(
+            {"_cy": cell("Latitud"), "_cx": F.pmod(cell("Longitud"), F.lit(columns))}
         )
-        cand = remaining.join(copies, ["_cy", "_cx"], "left").withColumn(
-            "_d", haversine_km(F.col("Latitud"), F.col("Longitud"), F.col("_slat"), F.col("_slon"))
+        distance = haversine_km(F.col("Latitud"), F.col("Longitud"), F.col("_lat"), F.col("_lon"))
+        candidate = F.when(F.col("_site").isNotNull(), F.struct(distance.alias("km"), F.col("_site").alias("id")))
+        best = (
+            placed.join(copies, ["_cy", "_cx"], "left").groupBy(*point).agg(F.min(candidate).alias("_best")).checkpoint()
         )
-        best = cand.groupBy(point_id, "Latitud", "Longitud", "_cy", "_cx").agg(
-            F.min(F.when(F.col("_sid").isNotNull(), F.struct(F.col("_d"), F.col("_sid")))).alias("_b")
+        reach = math.radians(size) * EARTH_RADIUS_KM
+        highest = F.least(F.lit(90.0), F.abs("Latitud") + F.lit(size))
+        certain = F.col("_best.km") <= F.lit(reach * 2 / math.pi) * F.cos(F.radians(highest))
+        settled = F.lit(last) | F.coalesce(certain, F.lit(False))
+        final = best.where(settled).select(
+            point_id, F.col("_best.id").alias(site_id), F.col("_best.km").alias("distance_km")
         )
-        reach = math.radians(radius * size) * EARTH_RADIUS_KM
-        top_lat = F.least(F.lit(90.0), F.abs(F.col("Latitud")) + F.lit(radius * size))
-        sideways = F.lit(reach * 2 / math.pi) * F.cos(F.radians(top_lat))
-        border_km = F.least(F.lit(reach), sideways)
-        ok = F.col("_b").isNotNull() & (F.lit(whole) | (F.col("_b._d") <= border_km))
-        final = best.where(ok).select(
-            point_id, F.col("_b._sid").alias(site_id), F.col("_b._d").alias("distance_km")
-        ).checkpoint()
-        done = final if done is None else done.unionByName(final)
-        remaining = best.where(~ok).select(point_id, "Latitud", "Longitud", "_cy", "_cx").checkpoint()
-        if whole or remaining.limit(1).count() == 0:
-            return done
-        radius *= 2
+        found = final if found is None else found.unionByName(final)
+        remaining = best.where(~settled).select(*point)
+        if last or remaining.isEmpty():
+            return found
+        columns //= 2

@@ -49,6 +49,7 @@ def connected_components(
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()  # every round reads them
     labels = (
         nodes.select(F.col(id_col).alias("node"))
         .distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +20,13 @@ from tidyzone.operators.stats import running_counts
 
 
 def type_model(labelled: DataFrame, text: str = "_text", label: str = "_label"):
-    """Multinomial naive Bayes over the words of ``text``, predicting ``label``."""
+    """Multinomial naive Bayes over the words of ``text``, predicting ``label``.
+
+    Words are hashed, so a vocabulary of any size is learnt in bounded memory.
+    """
     stages = [
         RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"\s+", toLowercase=False),
-        CountVectorizer(inputCol="_words", outputCol="_features", minDF=1.0),
+        HashingTF(inputCol="_words", outputCol="_features"),
         StringIndexer(inputCol=label, outputCol="_y", handleInvalid="skip"),
         NaiveBayes(featuresCol="_features", labelCol="_y", predictionCol="_pred", smoothing=1.0),
     ]

@@ -4,6 +4,7 @@ the quarantine of sale lines that cannot be loaded."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyzone.operators import quality
 from tidyzone.plans.retail import PROVINCE_ALIASES, read_raw
@@ -60,7 +61,6 @@ def cleaning_losses(spark: SparkSession, root: str) -> DataFrame:
 
     One aggregate per table; renames follow the specs, so the report names raw columns.
     """
-    from pyspark.sql import functions as F
 
     from tidyzone.functions.parse import parse_as
     from tidyzone.plans.retail import RETAIL_SPECS
@@ -105,24 +105,22 @@ def cleaning_losses(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_sales(
     spark: SparkSession, root: str, output_root: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split raw sale lines into ``<output_root>/accepted`` and ``<output_root>/quarantine``.
+    """Split raw sale lines into the folders ``outcome=accepted`` and ``outcome=quarantined``.
 
-    Both folders are overwritten; the quarantine keeps IdVenta, the reason and the raw
-    Fecha, Precio, Cantidad and IdProducto.  Returns both folders read back.
+    One pass over the sales writes both folders of ``output_root``, which is overwritten.
+    Returns the accepted lines and the quarantined ones, read back; of the latter IdVenta, the
+    reason and the raw Fecha, Precio, Cantidad and IdProducto.
     """
     output_root = output_root or fresh_folder(spark, "quarantine")
     checked = quality.sale_rule_violation(read_raw(spark, root, "venta"), read_raw(spark, root, "producto"))
-    checked = checked.persist()
-    accepted = checked.where("reason IS NULL").drop("reason")
-    rejected = checked.where("reason IS NOT NULL").select(
-        "IdVenta", "reason", "Fecha", "Precio", "Cantidad", "IdProducto"
-    )
-    write_table(accepted, f"{output_root}/accepted")
-    write_table(rejected, f"{output_root}/quarantine")
-    checked.unpersist()
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    write_table(checked.withColumn("outcome", outcome), output_root, "outcome")
+    written = spark.read.schema(checked.schema.add("outcome", "string")).parquet(output_root)
     return (
-        spark.read.parquet(f"{output_root}/accepted"),
-        spark.read.parquet(f"{output_root}/quarantine"),
+        written.where("outcome = 'accepted'").drop("reason", "outcome"),
+        written.where("outcome = 'quarantined'").select(
+            "IdVenta", "reason", "Fecha", "Precio", "Cantidad", "IdProducto"
+        ),
     )
 
 

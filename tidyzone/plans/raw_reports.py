@@ -294,10 +294,3 @@ def cast_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_headers(spark: SparkSession, root: str) -> DataFrame:
     return clean.trim_headers(read_raw(spark, root, "producto"))
-
-
-def curated_venta_unwritten(spark: SparkSession, root: str) -> DataFrame:
-    """The curated sales rows without writing them (for reports)."""
-    from tidyzone.plans.retail import clean_table
-
-    return clean_table(read_raw(spark, root, "venta"), VENTA)

@@ -246,11 +246,17 @@ RAW_TABLES: tuple[str, ...] = tuple(RETAIL_SPECS)
 ALIAS_SETS: Mapping[str, Mapping[str, tuple[str, ...]]] = {"provinces": PROVINCE_ALIASES}
 
 
-def clean_table(raw: DataFrame, spec: TableSpec, repair_and_impute: bool = True) -> DataFrame:
+def clean_table(
+    raw: DataFrame,
+    spec: TableSpec,
+    repair_and_impute: bool = True,
+    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
+) -> DataFrame:
     """Turn one raw table into its curated form, as ``spec`` describes (no I/O).
 
     Exact repeats are removed on the raw text, before anything is parsed; repair runs
-    before imputation so outliers do not pull the means.
+    before imputation so outliers do not pull the means.  ``spellings`` holds, under the name
+    that the spec gives it, each list of canonical values and what else they are written as.
     """
     df = clean.trim_headers(raw)
     if spec.drop_empty:
@@ -263,7 +269,7 @@ def clean_table(raw: DataFrame, spec: TableSpec, repair_and_impute: bool = True)
     if spec.blanks:
         df = clean.blank_to_null(df)
     for column, alias_set in spec.aliases:
-        df = clean.canonicalize_values(df, column, ALIAS_SETS[alias_set])
+        df = clean.canonicalize_values(df, column, spellings[alias_set])
     if spec.trim_upper:
         df = clean.trim_upper(df, spec.trim_upper)
     df = clean.cast_schema(df, spec.types)
@@ -287,24 +293,19 @@ def read_raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
 
 
 def clean_and_write(
-    spark: SparkSession, raw_root: str, name: str, curated_root: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    name: str,
+    curated_root: str | None = None,
+    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
 ) -> DataFrame:
     """Clean one raw table, overwrite its curated folder, and return the curated rows."""
     spec = RETAIL_SPECS[name]
     curated_root = curated_root or fresh_folder(spark, "curated")
-    cleaned = clean_table(read_raw(spark, raw_root, name), spec)
+    cleaned = clean_table(read_raw(spark, raw_root, name), spec, spellings=spellings)
     return parquet_zone.write_curated(spark, cleaned, curated_root, spec)
 
 
-def clean_frames(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
-    """Every curated table as a lazy DataFrame (nothing written)."""
-    return {n: clean_table(read_raw(spark, raw_root, n), s) for n, s in RETAIL_SPECS.items()}
-
-
-def curated_sales(spark: SparkSession, raw_root: str) -> DataFrame:
-    return clean_table(read_raw(spark, raw_root, "venta"), VENTA)
-
-
 def curated(
     spark: SparkSession, raw_root: str, name: str, curated_root: str | None = None
 ) -> DataFrame:
@@ -316,7 +317,11 @@ def curated(
 
 
 def clean_job(
-    spark: SparkSession, raw_root: str, curated_root: str | None = None, parallel: int = 4
+    spark: SparkSession,
+    raw_root: str,
+    curated_root: str | None = None,
+    parallel: int = 4,
+    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
 ) -> DataFrame:
     """Clean all eleven raw tables into ``curated_root`` (one folder per table).
 
@@ -331,7 +336,7 @@ def clean_job(
     curated_root = curated_root or fresh_folder(spark, "curated")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         written = list(
-            pool.map(lambda n: (n, clean_and_write(spark, raw_root, n, curated_root)), RETAIL_SPECS)
+            pool.map(lambda n: (n, clean_and_write(spark, raw_root, n, curated_root, spellings)), RETAIL_SPECS)
         )
     results = []
     for name, back in written:

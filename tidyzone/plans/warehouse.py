@@ -101,10 +101,13 @@ def _workspace(spark: SparkSession) -> tuple[str, str]:
     return f"{base}/curated", f"{base}/{DATABASE}.db"
 
 
-def publish_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Clean the raw zone into a fresh curated zone, then publish it as ``retail_dw``."""
-    curated_root, db_location = _workspace(spark)
-    retail.clean_job(spark, raw_root, curated_root).collect()
+def publish_job(spark: SparkSession, raw_root: str, curated_root: str | None = None) -> DataFrame:
+    """Publish a curated zone as ``retail_dw``: the one at ``curated_root`` as it is, or else
+    a fresh one cleaned from the raw zone."""
+    fresh_root, db_location = _workspace(spark)
+    if curated_root is None:
+        curated_root = fresh_root
+        retail.clean_job(spark, raw_root, curated_root).collect()
     return publish(spark, curated_root, DATABASE, db_location)
 
 
