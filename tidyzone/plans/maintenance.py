@@ -1,13 +1,17 @@
-"""Table maintenance jobs: batch upserts into a published table and restartable cleans."""
+"""Table maintenance jobs: batch upserts into a published table, restartable cleans and what
+a run changed in the curated zone."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyzone.operators import merge
 from tidyzone.plans import retail
 from tidyzone.session import fresh_folder
-from tidyzone.sources.parquet_zone import write_table
+from tidyzone.sources.parquet_zone import read_table, write_table
 
 
 def merge_batch(
@@ -37,6 +41,34 @@ def restart_clean(spark: SparkSession, raw_root: str, curated_root: str) -> Data
     and nothing is appended twice; returns the curated sales read back.
     """
     retail.clean_job(spark, raw_root, curated_root).collect()
-    from tidyzone.sources.parquet_zone import read_table
-
     return read_table(spark, f"{curated_root}/venta", retail.VENTA)
+
+
+def zone_changes(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
+    """``table_name, rows_added, rows_removed, rows_changed`` between two curated zones.
+
+    Whole rows are counted on both sides, repeats included.  In tables with a key, a row that
+    went and one that came under the same key are one changed row; tables without a key have
+    no changed rows, only added and removed ones.
+    """
+
+    def changes(name: str) -> DataFrame:
+        spec = retail.RETAIL_SPECS[name]
+
+        def side(root: str, sign: int) -> DataFrame:
+            rows = read_table(spark, f"{root}/{name}", spec)
+            return rows.select(*spec.column_names, F.lit(sign).alias("_n"))
+
+        counted = side(before_root, -1).unionByName(side(after_root, 1))
+        surplus = counted.groupBy(*spec.column_names).agg(F.sum("_n").alias("_n")).where("_n != 0")
+        came, went = F.greatest("_n", F.lit(0)).alias("_came"), F.greatest(-F.col("_n"), F.lit(0)).alias("_went")
+        moved = surplus.select(*spec.key, came, went)
+        both = F.lit(0)
+        if spec.key:
+            moved = moved.groupBy(*spec.key).agg(F.sum("_came").alias("_came"), F.sum("_went").alias("_went"))
+            both = F.least("_came", "_went")
+        totals = {"rows_added": F.col("_came") - both, "rows_removed": F.col("_went") - both, "rows_changed": both}
+        sums = [F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(total) for total, rows in totals.items()]
+        return moved.agg(*sums).select(F.lit(name).alias("table_name"), *totals)
+
+    return reduce(DataFrame.unionByName, map(changes, retail.RETAIL_SPECS))
