@@ -82,6 +82,13 @@ def test_one_document_of_each_group_stays(docs):
     assert sum(not (t or "").split() for t in left) == 1
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    made = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcdef"]
+    rows = [*zip([None, None, None, 7, 7, 8], made), (None, made[0]), (7, made[3]), (9, made[4])]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == made
+
+
 def test_fingerprints_are_equal_for_equal_texts(docs):
     found = fingerprints.fingerprints(docs.select("doc_id", "text", F.md5("text").alias("sum")), "text")
     rows = found.collect()

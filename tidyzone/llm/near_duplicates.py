@@ -87,6 +87,24 @@ def links(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     return found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
+def hashed_texts(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    """``key, text_hash, fingerprint`` of every document, computed once."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.select(
+        F.col(key).alias("key"),
+        F.xxhash64(text).alias("text_hash"),
+        fingerprint(F.col(text), shingle).alias("fingerprint"),
+    ).checkpoint()
+
+
+def linked_prints(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``fingerprint, component, first``: each fingerprint's group and its smallest ``first``."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    joined = components(links(prints, "fingerprint", max_bits), "one", "other")
+    named = firsts.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return named.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -97,16 +115,8 @@ def near_duplicate_groups(
     are never a group's id unless it has no other.  ``text_hash`` tells rows with equal keys
     apart.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    prints = docs.select(
-        F.col(key).alias("key"),
-        F.xxhash64(text).alias("text_hash"),
-        fingerprint(F.col(text), shingle).alias("fingerprint"),
-    ).checkpoint()
-    sizes = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    joined = components(links(prints, "fingerprint", max_bits), "one", "other")
-    named = sizes.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    named = named.withColumn("component", F.coalesce("component", "fingerprint"))
+    prints = hashed_texts(docs, key, text, shingle)
+    named = linked_prints(prints, F.col("key"), max_bits)
     firsts = named.groupBy("component").agg(F.min("first").alias("group_id"))
     groups = named.join(firsts, "component").select("fingerprint", "group_id")
     return prints.join(groups, "fingerprint").select(
@@ -117,9 +127,16 @@ def near_duplicate_groups(
 def keep_one_per_group(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest key."""
-    groups = near_duplicate_groups(docs, key, text, shingle, max_bits)
-    first = groups.where(F.col(key).eqNullSafe(F.col("group_id"))).groupBy("group_id")
-    kept = first.agg(F.min("text_hash").alias("_kept_hash")).withColumnRenamed("group_id", "_kept")
-    same = F.col(key).eqNullSafe(F.col("_kept")) & (F.xxhash64(text) == F.col("_kept_hash"))
-    return docs.join(kept, same, "left_semi").dropDuplicates([key])
+    """``docs`` with one document of each near-duplicate group, the one with the smallest key.
+
+    Keys may be NULL, which come last, or repeat: groups are told apart by their fingerprints,
+    and documents with equal keys by their texts.
+    """
+    prints = hashed_texts(docs, key, text, shingle)
+    place = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")
+    firsts = linked_prints(prints, place, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    kept = firsts.select(F.col("first.key").alias("_kept"), F.col("first.text_hash").alias("_kept_hash"))
+    same = F.col(key).eqNullSafe(F.col("_kept")) & (F.col("_text_hash") == F.col("_kept_hash"))
+    found = docs.withColumn("_text_hash", F.xxhash64(text)).join(kept, same, "left_semi")
+    # Rows equal in key and text are copies within one group.
+    return found.dropDuplicates([key, "_text_hash"]).drop("_text_hash")
