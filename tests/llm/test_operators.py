@@ -1,7 +1,9 @@
 """Corpus operators on small rows, all made up for these tests."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -238,6 +240,42 @@ def test_text_scores_know_repeated_passages(spark):
     assert (found[202].n_tokens, found[202].n_known) == (1, 1)
 
 
+def test_words_are_scored_by_the_longest_kept_context(spark):
+    rnd = random.Random(7)
+    phrases = [[f"p{rnd.randrange(60)}" for _ in range(rnd.randint(2, 6))] for _ in range(25)]
+    made = [[w for _ in range(12) for w in rnd.choice(phrases)] + [f"rare{i // 2}"] for i in range(90)]
+    rows = [(i, " ".join(words), i % 5 > 0) for i, words in enumerate(made)]
+    counts, tokens = Counter(), [[*words, ""] for words in made]
+    spans = lambda x: [(i, tuple(x[i - n : i + 1])) for i in range(len(x)) for n in range(min(i, 3) + 1)]
+    for i, x in enumerate(tokens):
+        counts.update(s for _, s in spans(x) if i % 5)
+    total = sum(c for s, c in counts.items() if len(s) == 1)
+    norm = total + 0.1 * (sum(len(s) == 1 for s in counts) + 1)
+    root = lambda word: (counts[word,] + 0.1) / norm
+    gain = Counter()
+    for s, c in counts.items():
+        if len(s) > 1:
+            p = root(s[-1])
+            gain[s[:-1]] += c * math.log((c - 1 + p) / (counts[s[:-1]] * p))
+    assert {len(s) for s, g in gain.items() if g >= 6} == {1, 2, 3}
+
+    def score(x):
+        best = {}
+        for i, s in spans(x):
+            if len(s) == 1:
+                best[i] = root(s[0])
+            elif gain[s[:-1]] >= 6:
+                best[i] = (counts[s] + root(s[-1])) / (counts[s[:-1]] + 1)
+        return sum(map(math.log10, best.values()))
+
+    table = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)
+    for r in suffix_tree.score_texts(table, "doc_id", "text", F.col("train")).collect():
+        x = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(x), sum(counts[w,] > 0 for w in x), total)
+        assert r.base_score == pytest.approx(sum(math.log10(root(w)) for w in x))
+        assert r.score == pytest.approx(score(x))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, item_id long")
     assert language_id.train(empty) is None and toxicity.train(empty, empty) is None

@@ -1,22 +1,19 @@
 """Score texts with a probabilistic suffix tree over words, learnt from the whole corpus.
 
-The next word depends on a context of one to three words before it: a context is lengthened
-as long as its words are among the most frequent ones, which tell little alone.  A context's
-state is kept only if its own distribution of next words predicts better than the root's,
-judged on each occurrence with that occurrence left out.  States are smoothed with the root,
-and a word is scored by its kept context or else by the root.
-
-Nothing that grows with the corpus is broadcast.  All occurrences of a context meet in one
-slice of the corpus, packed as arrays; there the context is counted, tested and used at once
-to score the documents it occurs in.  Only words above a fixed share of all tokens, whose
-number that share bounds, are known everywhere.
+The tree's states are the contexts of one to three words before a word.  A state is kept only
+if its own distribution of next words predicts better than the root's, judged on each
+occurrence with that occurrence left out.  States are smoothed with the root, and a word is
+scored by the longest kept context before it, or else by the root.
+
+All of this follows from the counts of word sequences.  Documents are packed into blocks; a
+block sends each of its distinct sequences once, with its own count, to the slice that owns
+the sequence, and gets the corpus count back.  Contexts are judged in the same way.  So the
+most frequent sequence costs a slice one entry a block, and nothing is broadcast.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,188 +24,171 @@ from xxhash import xxh64_intdigest
 from tidyzone.llm.tokens import in_small_batches
 from tidyzone.session import ensure_checkpoint_dir
 
-HEAD_SHARE = 1e-6  # at most a million words have this share of all tokens
-FREQUENT_SHARE = 1e-5  # words from which a context is lengthened
-SLICE_TOKENS = 2_000_000
+DEPTH = 3  # words in the longest context
+BLOCK_TOKENS = 500_000
+SLICE_TOKENS = 1_000_000
 LEAST_SLICES = 16
-MOST_WORDS = 500_000  # words whose codes a worker keeps
-END = np.uint64(1)  # stands for the end of a text; words have their hashes
+END = b""  # ends every text; no word is empty
 SMOOTHING = 1.0  # occurrences that the root adds to a state
 LEAST_GAIN = 6.0  # natural-log gain from which a context is kept
-STEP = 2000.0  # root probabilities are stored as -log10 in steps of 1 / STEP
-RARE = 1 << 15  # marks a context word whose count only its slice knows
-HELD_OUT = 1 << 15
-BLOCK_ROWS = 1024  # documents packed together, less than HELD_OUT
 
-WORD_COUNTS = "word bigint, n bigint"
-PACKED = "slice int, first_row bigint, contexts binary, followers binary, roots binary, owners binary"
-SCORED = "row bigint, score double, log_counts double, n_known bigint, n_tokens bigint"
+ASKED = "slice int, block bigint, sequences binary, amounts binary"
+ANSWERED = "slice int, block bigint, judged boolean, answers binary, n_words bigint"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
+def planes(values: np.ndarray) -> bytes:
+    """Fixed-width numbers byte by byte, which compresses well, after their size and type."""
+    width = values.dtype.itemsize
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, width).T).tobytes()
+    return f"{len(data)} {values.dtype.str} ".encode() + pa.compress(data, "zstd", asbytes=True)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n``: hash and count of every word of a binary text column, ends included."""
+def from_planes(packed: bytes) -> np.ndarray:
+    size, kind, data = packed.split(b" ", 2)
+    kind = np.dtype(kind.decode())
+    plain = np.frombuffer(pa.decompress(data, int(size), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(plain.reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: Counter, ends: int) -> pa.RecordBatch:
-            hashes = np.fromiter(map(xxh64_intdigest, found), "<u8", len(found))
-            keys = np.append(hashes, END).view("<i8")
-            counts = np.append(np.fromiter(found.values(), "<i8", len(found)), ends)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["word", "n"])
-
-        found, ends = Counter(), 0
-        for batch in in_small_batches(batches):
-            for text in batch.column(0).to_pylist():
-                found.update(words_of(text))
-                ends += 1
-            if len(found) > MOST_WORDS:
-                yield rows(found, ends)
-                found, ends = Counter(), 0
-        if ends:
-            yield rows(found, ends)
-
-    return texts.mapInArrow(counted, WORD_COUNTS).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Root:
-    """Corpus totals and the frequent words' counts; all other words share one probability."""
-
-    n_tokens: int
-    n_distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of frequent words, 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.counts[at], 0)
-
-    def steps(self, counts: np.ndarray) -> np.ndarray:
-        """-log10 of the root probability, rounded up so that probabilities never exceed 1."""
-        total = self.n_tokens + 1
-        rest = (total - self.counts.sum()) / total / (self.n_distinct - len(self.words) + 1)
-        share = np.where(counts > 0, counts / total, rest)
-        return np.minimum(np.ceil(-np.log10(share) * STEP), RARE - 1).astype(np.int64)
-
-
-def learn_root(texts: DataFrame) -> Root:
-    """Count all words; only those with ``HEAD_SHARE`` of the tokens come to the driver."""
-    counts = word_counts(texts).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.where(F.col("n") >= max(1.0, total * HEAD_SHARE)).toPandas()
-    hashes = head["word"].to_numpy(dtype="<i8").view("<u8")
-    order = np.argsort(hashes)
-    return Root(total, distinct, hashes[order], head["n"].to_numpy(dtype=np.int64)[order])
-
-
-def planes(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of each number, byte by byte, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def from_planes(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), dtype=np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return out.reshape(-1).view("<u8")
-
-
-class Packer:
-    """Turns batches of documents into packed occurrences and their root scores."""
-
-    def __init__(self, root: Root, slices: int) -> None:
-        self.root, self.slices = root, slices
-        self.codes: dict[bytes, int] = {}
-        self.hashes = np.zeros(0, dtype=np.uint64)
-        self.counts = np.zeros(0, dtype=np.int64)
-        self.end_count = int(root.lookup(np.array([END]))[0])
-
-    def code(self, words: list[bytes]) -> np.ndarray:
-        """Each word's place in ``hashes`` and ``counts``."""
-        if len(self.codes) > MOST_WORDS:
-            self.codes = {}
-            self.hashes, self.counts = self.hashes[:0], self.counts[:0]
-        codes = self.codes
-        new = [w for w in set(words) if w not in codes]
-        codes.update(zip(new, range(len(codes), len(codes) + len(new))))
-        hashes = np.fromiter(map(xxh64_intdigest, new), np.uint64, len(new))
-        self.hashes = np.append(self.hashes, hashes)
-        self.counts = np.append(self.counts, self.root.lookup(hashes))
-        return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-
-    def pack(self, texts: list[bytes | None], train: list[bool], first_row: int) -> Iterator[dict]:
-        lists = [words_of(t) for t in texts]
-        sizes = np.array([len(x) for x in lists])
-        codes = self.code([w for x in lists for w in x])
-        hashes, counts = self.hashes[codes], self.counts[codes]
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        last = np.cumsum(sizes)[sizes > 0] - 1
-        begins = np.zeros(len(codes) + 1, dtype=bool)
-        begins[np.concatenate([[0], last + 1])] = True
-        follower, follower_count = np.append(hashes[1:], END), np.append(counts[1:], self.end_count)
-        follower[last], follower_count[last] = END, self.end_count
-
-        known = self.root.steps(counts)
-        ends = self.root.steps(np.array([self.end_count]))[0]
-        score = -(np.bincount(owner, known, len(texts)) + ends) / STEP
-        frequent = counts > 0
-        logs = np.bincount(owner, np.where(frequent, np.log10(counts + 0.1), 0), len(texts))
-        yield {
-            "kind": -1,
-            "score": score,
-            "log_counts": logs + np.log10(self.end_count + 0.1),
-            "n_known": np.bincount(owner, frequent, len(texts)).astype(np.int64) + (self.end_count > 0),
-            "n_tokens": sizes + 1,
-        }
 
-        # Lengthen contexts over frequent words, never beyond the start of the text.
-        context, open_ = hashes.copy(), counts >= max(2.0, self.root.n_tokens * FREQUENT_SHARE)
-        reach = begins[:-1]
-        for back in (1, 2):
-            longer = open_ & ~reach
-            before = np.roll(hashes, back)
-            context = np.where(longer, (context ^ before >> np.uint64(back)) * np.uint64(0x9E3779B97F4A7C15), context)
-            open_ = longer & np.roll(open_, 1) if back == 1 else longer
-            reach = reach | np.roll(reach, 1)
-        roots = self.root.steps(follower_count) + np.where(frequent, 0, RARE)
-        owners = owner + np.where(np.array(train, dtype=bool)[owner], 0, HELD_OUT)
-        slice_of = (context >> np.uint64(32)) % np.uint64(self.slices)
-        order = np.lexsort((context & np.uint64(0xFFFFFFFF), slice_of))
-        cuts = np.searchsorted(slice_of[order], np.arange(self.slices + 1, dtype=np.uint64))
-        for k in range(self.slices):
-            rows = order[cuts[k] : cuts[k + 1]]
-            if len(rows):
-                yield {
-                    "kind": k,
-                    "contexts": planes(np.diff(context[rows] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0)), 4),
-                    "followers": planes(follower[rows], 3),
-                    "roots": planes(roots[rows], 2),
-                    "owners": planes(owners[rows], 2),
-                }
-
-
-def score_slice(context: np.ndarray, follower: np.ndarray, roots: np.ndarray, train: np.ndarray):
-    """Per occurrence: log10 gain over the root, and the context's count in training texts."""
-    order = np.lexsort((follower, context))
-    context, follower, train_sorted = context[order], follower[order], train[order].astype(np.int64)
-    root = 10.0 ** (-(roots[order] & (RARE - 1)) / STEP)
-    new_context = np.append(True, context[1:] != context[:-1])
-    new_pair = new_context | np.append(True, follower[1:] != follower[:-1])
-    pair, state = np.cumsum(new_pair) - 1, np.cumsum(new_context) - 1
-    seen = np.bincount(pair, train_sorted)[pair]
-    total = np.bincount(state, train_sorted)[state]
-    left_out = (np.maximum(seen - 1, 0) + SMOOTHING * root) / ((np.maximum(total - 1, 0) + SMOOTHING) * root)
-    gain = np.bincount(state, np.where(train_sorted > 0, np.log(left_out), 0))
-    better = np.log10((seen + SMOOTHING * root) / ((total + SMOOTHING) * root))
-    gains, counts = np.empty(len(order)), np.empty(len(order), dtype=np.int64)
-    gains[order] = np.where(gain[state] >= LEAST_GAIN, better, 0.0)
-    counts[order] = total
-    return gains, counts
+class Block:
+    """The word sequences of some documents.
+
+    ``sequences`` holds the distinct ones as sorted hashes, whose lowest two bits tell the
+    length less one.  ``at[n]`` gives, for each token, the place there of the ``n + 1`` words
+    that end with it; it means nothing for tokens with fewer than ``n`` words before them.
+    """
+
+    def __init__(self, row: dict) -> None:
+        self.sizes = np.array(row["sizes"], dtype=np.int64)
+        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.place = np.arange(len(self.owner)) - (np.cumsum(self.sizes) - self.sizes)[self.owner]
+        self.train = np.array(row["train"], dtype=bool)[self.owner]
+        words = np.frombuffer(row["words"], "<u8")[from_planes(row["codes"])]
+        whole, mixed = [], words
+        for n in range(DEPTH + 1):
+            if n:
+                mixed = mixed * np.uint64(0x9E3779B97F4A7C15) ^ np.roll(words, n)
+                mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            whole.append((mixed & ~np.uint64(3) | np.uint64(n))[self.place >= n])
+        self.sequences, found = np.unique(np.concatenate(whole), return_inverse=True)
+        self.at = np.zeros((DEPTH + 1, len(words)), dtype=np.int64)
+        self.at[np.arange(DEPTH + 1)[:, None] <= self.place] = found
+
+    def trained(self) -> np.ndarray:
+        """How often each sequence occurs in this block's training texts."""
+        there = (np.arange(DEPTH + 1)[:, None] <= self.place) & self.train
+        return np.bincount(self.at[there], minlength=len(self.sequences))
+
+    def contexts(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """By length: the tokens with such a context, its place, its count and the token's count after it."""
+        for length in range(1, DEPTH + 1):
+            tokens = np.flatnonzero(self.place >= length)
+            context = self.at[length - 1, tokens - 1]
+            yield tokens, context, counts[context], counts[self.at[length, tokens]]
+
+
+def open_contexts(sequences: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Contexts that may be kept; one that occurs once can't predict its only occurrence."""
+    return ((sequences & np.uint64(3)) < DEPTH) & (counts > 1)
+
+
+def questions(block: int, sequences: np.ndarray, amounts: np.ndarray, slices: int) -> Iterator[dict]:
+    """One row for each slice that owns some of the sorted ``sequences``."""
+    bounds = np.array([(k << 64) // slices for k in range(slices)], dtype=np.uint64)
+    cuts = [*np.searchsorted(sequences, bounds), len(sequences)]
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            steps = planes(np.diff(sequences[a:b], prepend=np.uint64(0)))
+            yield {"slice": k, "block": block, "sequences": steps, "amounts": planes(amounts[a:b])}
+
+
+def answer(table: pa.Table, judged: bool) -> pa.Table:
+    """Each sequence's total over all blocks, or whether it reaches ``LEAST_GAIN``, in the order asked."""
+    rows = table.to_pylist()
+    asked = [np.cumsum(from_planes(r["sequences"]), dtype=np.uint64) for r in rows]
+    amounts = [from_planes(r["amounts"]) for r in rows]
+    distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.bincount(at, np.concatenate(amounts))
+    n_words = int((((distinct & np.uint64(3)) == 0) & (totals > 0)).sum())
+    made, start = [], 0
+    for r, part in zip(rows, asked):
+        mine = totals[at[start : start + len(part)]]
+        packed = planes(mine >= LEAST_GAIN if judged else mine.astype(np.int64))
+        made.append({"slice": r["slice"], "block": r["block"], "judged": judged, "answers": packed})
+        made[-1]["n_words"] = 0 if start else n_words
+        start += len(part)
+    return pa.Table.from_pylist(made, ANSWER_TYPES)
+
+
+ASK_TYPES = pa.schema(
+    [("slice", pa.int32()), ("block", pa.int64()), ("sequences", pa.binary()), ("amounts", pa.binary())]
+)
+ANSWER_TYPES = pa.schema(
+    [
+        ("slice", pa.int32()),
+        ("block", pa.int64()),
+        ("judged", pa.bool_()),
+        ("answers", pa.binary()),
+        ("n_words", pa.int64()),
+    ]
+)
+
+
+def answers(table: pa.Table, judged: bool) -> np.ndarray:
+    """What the slices answered to one block, in the order of its sequences."""
+    rows = sorted((r["slice"], r["answers"]) for r in table.to_pylist() if r["judged"] == judged)
+    parts = [from_planes(packed) for _, packed in rows]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=bool)
+
+
+def pack_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of about ``BLOCK_TOKENS`` tokens from ``text, train, key``.
+
+    NULL texts count as empty; ASCII letters are lower-cased.
+    """
+    key_type = docs.schema["key"].dataType.simpleString()
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        block = TaskContext.get().partitionId() << 33
+        known, codes, sizes, train, keys = {}, [], [], [], []
+
+        def row() -> pa.RecordBatch:
+            words = np.fromiter(map(xxh64_intdigest, known), "<u8", len(known)).tobytes()
+            flags = np.repeat(np.array(train, dtype=bool), sizes)
+            columns = {
+                "block": pa.array([block], pa.int64()),
+                "n_train": pa.array([int(flags.sum())], pa.int64()),
+                "words": pa.array([words], pa.binary()),
+                "codes": pa.array([planes(np.concatenate(codes))], pa.binary()),
+                "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                "train": pa.array([train], pa.list_(pa.bool_())),
+                "keys": pa.ListArray.from_arrays([0, len(sizes)], pa.concat_arrays(keys)),
+            }
+            return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+        for part in in_small_batches(batches):
+            lists = [[*(text or b"").lower().split(), END] for text in part.column(0).to_pylist()]
+            words = [w for x in lists for w in x]
+            for word in set(words):
+                known.setdefault(word, len(known))
+            codes.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+            sizes += map(len, lists)
+            train += part.column(1).to_pylist()
+            keys.append(part.column(2))
+            if sum(map(len, codes)) >= BLOCK_TOKENS:
+                yield row()
+                block += 1
+                known, codes, sizes, train, keys = {}, [], [], [], []
+        if sizes:
+            yield row()
+
+    return docs.mapInArrow(
+        packed,
+        "block bigint, n_train bigint, words binary, codes binary, sizes array<bigint>, "
+        f"train array<boolean>, keys array<{key_type}>",
+    )
 
 
 def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFrame:
@@ -216,8 +196,9 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
 
     Rows where ``train`` is true are learnt from.  Columns: ``key``, ``n_tokens`` (words and
     one end), ``n_known`` (tokens that occur in training texts), ``train_tokens``, ``score``
-    and ``base_score``, which gives a token with count c ``(c + 0.1) / (N + 0.1 * (V + 1))``.
-    NULL texts count as empty; ASCII letters are lower-cased; repeated rows stay separate.
+    and ``base_score``, which gives a token with count c ``(c + 0.1) / (N + 0.1 * (V + 1))``,
+    as the tree's root does.  NULL texts count as empty; ASCII letters are lower-cased;
+    repeated rows stay separate.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chosen = docs.select(
@@ -225,78 +206,69 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
         F.coalesce(train, F.lit(False)).alias("train"),
         F.col(key).alias("key"),
     )
-    root = learn_root(chosen.where("train").select("text"))
-    slices = max(LEAST_SLICES, root.n_tokens // SLICE_TOKENS)
-    key_type = chosen.dtypes[2][1]
-    arrays = "keys array<%s>, score array<double>, log_counts array<double>, n_known array<bigint>, n_tokens array<bigint>"
-    schema = f"{PACKED}, {arrays % key_type}"
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    blocks = pack_blocks(chosen).checkpoint()
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    n_train, n_all = blocks.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
+    slices = max(LEAST_SLICES, n_all // SLICE_TOKENS)
 
-        packer, row = Packer(root, slices), TaskContext.get().partitionId() << 33
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds = {"keys": pa.list_(batch.schema.field(2).type)}
-            kinds |= {"score": pa.list_(pa.float64()), "log_counts": pa.list_(pa.float64())}
-            kinds |= {"n_known": pa.list_(pa.int64()), "n_tokens": pa.list_(pa.int64())}
-            blobs = ("contexts", "followers", "roots", "owners")
-            for part in in_small_batches([batch], BLOCK_ROWS):
-                texts, flags = part.column(0).to_pylist(), part.column(1).to_pylist()
-                for made in packer.pack(texts, flags, row):
-                    # Root scores are spread over the slices' tasks; they only pass through.
-                    kind = made["kind"] if made["kind"] >= 0 else -1 - row // (BLOCK_ROWS) % slices
-                    made["keys"] = part.column(2).to_pylist() if kind < 0 else None
-                    columns = [pa.array([kind], pa.int32()), pa.array([row], pa.int64())]
-                    columns += [pa.array([made.get(b)], pa.binary()) for b in blobs]
-                    columns += [pa.array([made.get(k)], t) for k, t in kinds.items()]
-                    names = ["slice", "first_row", *blobs, *kinds]
-                    yield pa.RecordBatch.from_arrays(columns, names)
-                row += BLOCK_ROWS
-
-    def scored(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        names = ("row", "score", "log_counts", "n_known", "n_tokens")
-        key_column = table.schema.field("keys").type.value_type
-        if rows[0]["slice"] < 0:
-            found = {n: [x for r in rows for x in r[n]] for n in names[1:]}
-            found["row"] = [r["first_row"] + i for r in rows for i in range(len(r["keys"]))]
-            keys = pa.array([x for r in rows for x in r["keys"]], key_column)
-        else:
-            context = np.concatenate([np.cumsum(from_planes(r["contexts"], 4)) for r in rows])
-            follower = np.concatenate([from_planes(r["followers"], 3) for r in rows]).astype(np.uint32)
-            roots = np.concatenate([from_planes(r["roots"], 2) for r in rows]).astype(np.int64)
-            owners = [from_planes(r["owners"], 2).astype(np.int64) for r in rows]
-            row = np.concatenate([r["first_row"] + (o & (HELD_OUT - 1)) for r, o in zip(rows, owners)])
-            train = np.concatenate(owners) < HELD_OUT
-            del rows, owners
-            gains, counts = score_slice(context.astype(np.uint32), follower, roots, train)
-            rare = roots >= RARE
-            unique, at = np.unique(row, return_inverse=True)
-            found = {
-                "row": unique,
-                "score": np.bincount(at, gains),
-                "log_counts": np.bincount(at, np.where(rare, np.log10(counts + 0.1), 0)),
-                "n_known": np.bincount(at, rare & (counts > 0)).astype(np.int64),
-                "n_tokens": np.zeros(len(unique), dtype=np.int64),
-            }
-            telling = (found["score"] != 0) | (found["log_counts"] != 0) | (found["n_known"] > 0)
-            found = {name: values[telling] for name, values in found.items()}
-            keys = pa.nulls(int(telling.sum()), key_column)
-        kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
-        columns = [pa.array(found[n], kind) for n, kind in zip(names, kinds)]
-        return pa.Table.from_arrays([*columns, keys], [*names, "key"])
-
-    parts = chosen.mapInArrow(packed, schema).groupBy("slice").applyInArrow(
-        scored, f"{SCORED}, key {key_type}"
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                block = Block(row)
+                made = questions(row["block"], block.sequences, block.trained(), slices)
+                yield from pa.Table.from_pylist(list(made), ASK_TYPES).to_batches()
+
+    asked = blocks.drop("keys").mapInArrow(counted, ASKED)
+    counts = asked.groupBy("slice").applyInArrow(lambda t: answer(t, False), ANSWERED).checkpoint()
+    n_words = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    norm = n_train + 0.1 * (n_words + 1)
+
+    def gains(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        block, totals = Block(row), answers(right, False)
+        root = (totals[block.at[0]] + 0.1) / norm
+        gain = np.zeros(len(totals))
+        for tokens, context, total, seen in block.contexts(totals):
+            learnt = block.train[tokens] & (total > 1)
+            p, others = root[tokens[learnt]], total[learnt] - 1
+            left_out = (seen[learnt] - 1 + SMOOTHING * p) / ((others + SMOOTHING) * p)
+            gain += np.bincount(context[learnt], np.log(left_out), len(totals))
+        open_ = open_contexts(block.sequences, totals)
+        made = questions(row["block"], block.sequences[open_], gain[open_].astype(np.float32), slices)
+        return pa.Table.from_pylist(list(made), ASK_TYPES)
+
+    def scored(left: pa.Table, right: pa.Table) -> pa.Table:
+        block, totals = Block(left.drop_columns("keys").to_pylist()[0]), answers(right, False)
+        kept = np.zeros(len(totals), dtype=bool)
+        kept[open_contexts(block.sequences, totals)] = answers(right, True)
+        known = totals[block.at[0]]
+        root = (known + 0.1) / norm
+        best = root.copy()
+        for tokens, context, total, seen in block.contexts(totals):
+            state = (seen + SMOOTHING * root[tokens]) / (total + SMOOTHING)
+            best[tokens] = np.where(kept[context], state, best[tokens])
+        n = len(block.sizes)
+        columns = {
+            "key": left.column("keys").combine_chunks().flatten(),
+            "n_tokens": block.sizes,
+            "n_known": np.bincount(block.owner, known > 0, n).astype(np.int64),
+            "base_score": np.bincount(block.owner, np.log10(root), n),
+            "score": np.bincount(block.owner, np.log10(best), n),
+        }
+        return pa.table(columns)
+
+    by_block = blocks.groupBy("block")
+    judged = blocks.drop("keys").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(gains, ASKED)
+    kept = judged.groupBy("slice").applyInArrow(lambda t: answer(t, True), ANSWERED)
+    found = by_block.cogroup(counts.unionByName(kept).groupBy("block")).applyInArrow(
+        scored, f"key {chosen.dtypes[2][1]}, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    sums = [F.sum(c).alias(c) for c in ("score", "log_counts", "n_known", "n_tokens")]
-    whole = parts.groupBy("row").agg(*sums, F.max("key").alias("key"))
-    norm = float(np.log10(root.n_tokens + 0.1 * (root.n_distinct + 1)))
-    return whole.select(
+    return found.select(
         F.col("key").alias(key),
         "n_tokens",
         "n_known",
-        F.lit(root.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * norm).alias("base_score"),
-        F.least("score", F.lit(0.0)).alias("score"),
+        F.lit(n_train).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )
