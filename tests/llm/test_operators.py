@@ -165,6 +165,15 @@ def test_allow_rule_holds_for_all_addresses_of_a_page(spark):
     assert found == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block"}
 
 
+def test_relative_links_are_completed_like_in_a_browser(spark):
+    targets = ["//other.net/x", "next.html", "../up", "/top", "?page=2", "https://www.far.org/y"]
+    pages = [("http://site.com/a/b.html", f'<link rel="canonical" href="{t}">') for t in targets]
+    links = url_filter.stated_links(spark.createDataFrame(pages, "url string, html string"), "url", "html")
+    found = {(r.page, r.target) for r in links.collect()}
+    ends = ["other.net/x", "site.com/a/next", "site.com/up", "site.com/top", "site.com/a/b", "far.org/y"]
+    assert found == {("site.com/a/b", end) for end in ends}
+
+
 def test_token_parts_round_trip_and_detect_damage():
     rnd = np.random.default_rng(1)
     for ids in (np.array([7]), np.zeros(5000), rnd.zipf(1.3, 20_000) % 49_408, rnd.integers(0, 2**32, 3000)):

@@ -68,19 +68,39 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def resolved(page: Column, target: Column) -> Column:
+    """Addresses as a browser completes them on a page, without dot segments."""
+    site = F.concat(F.lit("http://"), host_of(page))
+    folder = F.concat(F.lit("/"), F.regexp_replace(path_of(page), r"^/|[^/]*$", ""))
+    full = (
+        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike("^[?#]"), F.concat(site, path_of(page)))
+        .otherwise(F.concat(site, folder, target))
+    )
+    parts = F.aggregate(
+        F.split(path_of(full), "/"),
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    plain = F.concat(F.lit("http://"), host_of(full), F.array_join(parts, "/"))
+    return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(plain)
+
+
 def stated_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """``page, target``: page keys joined by a canonical link or a redirect in the page.
 
-    Addresses relative to the page's host are completed with it.
+    Relative addresses are completed with the page's scheme, host or folder.
     """
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1)
     redirect = F.regexp_extract(F.regexp_extract(html, REDIRECT, 0), REFRESH_TO, 1)
     stated = pages.where(F.col(html).rlike(r"(?i)canonical|http-equiv=.?refresh")).select(
         F.col(url).alias("url"), F.explode(F.array(canonical, redirect)).alias("to")
     )
-    full = F.when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "to"))
     return stated.where(F.col("to") != "").select(
-        page_key(F.col("url")).alias("page"), page_key(F.coalesce(full, "to")).alias("target")
+        page_key(F.col("url")).alias("page"), page_key(resolved(F.col("url"), F.col("to"))).alias("target")
     )
 
 
