@@ -30,6 +30,8 @@ from tidyzone.session import ensure_checkpoint_dir
 #: Nodes of a part that is summed within one task, and of all parts summed there together.
 PART_NODES = 5_000
 TASK_NODES = 50_000
+#: Nodes with at least this part of all beginnings are joined by broadcast; there can't be more.
+MOST_COMMON = 10_000
 
 
 class PrefixTrie(NamedTuple):
@@ -152,7 +154,7 @@ def subtree_sums(nodes: DataFrame, lineage: DataFrame, values: Sequence[str], mo
     parts = nodes.withColumns(
         {"top": F.lit(first[0] if first else None).cast("long"), "top_depth": F.lit(0)}
         | {f"sum_{v}": F.lit(0).cast("long") for v in values}
-    )
+    ).checkpoint()
     while True:
         centroids = centroids_of_large_parts(parts, most).checkpoint()
         if centroids.isEmpty():
@@ -201,7 +203,11 @@ def build_trie(
         F.first("chars").alias("chars"),
         F.sum("below").alias("all_below"),
     )
-    joined = rows.drop("chars").join(named, ["depth", "one", "two"])
+    same, least = ["depth", "one", "two"], max(1000, rows.count() // MOST_COMMON)
+    common = F.broadcast(named.where(F.col("n_convs") >= least))
+    bare = rows.drop("chars")
+    others = bare.join(common.select(same), same, "left_anti").join(named.where(F.col("n_convs") < least), same)
+    joined = bare.join(common, same).unionByName(others)
     along = Window.partitionBy("conv").orderBy("depth")
     lineage = joined.select(
         "conv",

@@ -14,6 +14,7 @@ from tidyzone.llm import (
     language_id,
     near_duplicates,
     packing,
+    repeated_passages,
     suffix_tree,
     token_files,
     toxicity,
@@ -144,3 +145,17 @@ def document_text_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier already."""
+    docs = _read(spark, folder, "documents")
+    found = repeated_passages.without_repeats(docs, "doc_id", "text", width=100)
+    lengths = F.transform("removed", lambda run: run["end"] - run["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
