@@ -53,6 +53,11 @@ def test_null_profile_scans_each_table_once(spark, sf001):
     assert plan.count("FileScan parquet") == len(retail.RAW_TABLES)
 
 
+def test_profile_job_scans_each_table_once(spark, sf001):
+    plan = _final_plan(advanced.profile_job(spark, sf001))
+    assert plan.count("FileScan parquet") == len(retail.RAW_TABLES)
+
+
 def test_distinct_values_limits_before_the_shuffle(spark, sf001):
     plan = _plan(raw_reports.distinct_values(spark, sf001))
     assert "WindowGroupLimit" in plan

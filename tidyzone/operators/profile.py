@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -240,33 +240,47 @@ def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Table metrics (column NULL): ``row_count``, ``column_count``, ``duplicate_groups``,
     ``surplus_rows``.  Column metrics: ``null_count`` (NULL, NaN or NaN text) and
-    ``distinct_count`` (NULL one value).  Row and missing counts come from one aggregate
-    per table, duplicates from one grouping on all columns per table, and the distinct
-    counts of every column of every table from a single unpivot and one shuffle.
+    ``distinct_count`` (NULL one value).
+
+    Each table is read once.  Its rows are grouped as a whole; every distinct row then counts
+    for itself and, with its number of copies, for each of its values.
     """
-    no_column = F.lit(None).cast("string").alias("column_name")
-    missing = _union_all([column_missing_counts(n, df) for n, df in tables.items()])
-    rows = missing.groupBy("table_name").agg(F.max("row_count").alias("value")).select(
-        "table_name", no_column, F.lit("row_count").alias("metric"), F.col("value").cast("bigint")
-    )
-    widths = [(n, len(df.columns)) for n, df in tables.items()]
-    shape = missing.sparkSession.createDataFrame(widths, "table_name string, value bigint").select(
-        "table_name", no_column, F.lit("column_count").alias("metric"), "value"
-    )
-    dups = duplicate_count(tables)
-    dup_metrics = [
-        dups.select("table_name", no_column, F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
-        for m in ("duplicate_groups", "surplus_rows")
-    ]
-    nulls = missing.select(
-        "table_name", "column_name", F.lit("null_count").alias("metric"),
-        F.col("missing_count").cast("bigint").alias("value"),
+    frames = []
+    for name, df in tables.items():
+        rows = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count("*").alias("_copies"))
+
+        def cell(column: str | None, value, repeated) -> Column:
+            return F.struct(
+                F.lit(column).cast("string").alias("column_name"),
+                value.cast("string").alias("value"),
+                F.col("_copies").alias("copies"),
+                repeated.cast("long").alias("repeated"),
+            )
+
+        whole = cell(None, F.lit(None), F.col("_copies") > 1)
+        cells = [cell(c, F.col(_q(c)), F.lit(0)) for c in df.columns]
+        frames.append(rows.select(F.lit(name).alias("table_name"), F.inline(F.array(whole, *cells))))
+    values = _union_all(frames).groupBy("table_name", "column_name", "value").agg(
+        F.sum("copies").alias("copies"), F.sum("repeated").alias("repeated"), F.count("*").alias("rows")
     )
-    long = _union_all([_long_text(n, df, df.columns) for n, df in tables.items()])
-    distinct = (
-        long.distinct()
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).alias("value"))
-        .select("table_name", "column_name", F.lit("distinct_count").alias("metric"), "value")
+    missing = F.col("value").isNull() | F.coalesce(reads_as_nan("value"), F.lit(False))
+    counted = values.groupBy(F.col("table_name").alias("_table"), F.col("column_name").alias("_column")).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum("repeated").alias("duplicate_groups"),
+        F.sum(F.col("copies") - F.col("rows")).alias("surplus_rows"),
+        F.sum(F.when(missing, F.col("copies"))).alias("null_count"),
+        F.count("*").alias("distinct_count"),
     )
-    return _union_all([rows, shape, *dup_metrics, nulls, distinct])
+    # Empty tables have no rows to count, but appear with zeros.
+    known = [(name, c, len(df.columns)) for name, df in tables.items() for c in (None, *df.columns)]
+    listed = counted.sparkSession.createDataFrame(known, "table_name string, column_name string, column_count long")
+    same = (F.col("table_name") == F.col("_table")) & F.col("column_name").eqNullSafe(F.col("_column"))
+
+    def metrics(*names: str) -> Column:
+        pairs = [F.struct(F.lit(n).alias("metric"), F.coalesce(n, F.lit(0)).cast("long").alias("value")) for n in names]
+        return F.array(*pairs)
+
+    of_table = metrics("row_count", "column_count", "duplicate_groups", "surplus_rows")
+    of_column = metrics("null_count", "distinct_count")
+    both = F.when(F.col("column_name").isNull(), of_table).otherwise(of_column)
+    return listed.join(counted, same, "left").select("table_name", "column_name", F.inline(both))

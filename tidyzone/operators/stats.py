@@ -36,7 +36,7 @@ _COL = "_st_column"
 _V = "_st_value"
 _N = "_st_n"
 
-#: Ranges that a segment's values are cut into for exact running counts.
+#: Ranges that the values of one magnitude are cut into for exact running counts.
 SLICES = 1024
 
 
@@ -72,45 +72,57 @@ def _bounds(q1: Column, q3: Column, k: float, floor: float | None) -> tuple[Colu
     return lower, q3 + kk * (q3 - q1)
 
 
+def value_ranges(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Adds ``_slice``, the number of a range of values within each key group, in value order.
+
+    Values are first told apart by sign and power of two, and those of one magnitude are cut
+    into ``SLICES`` ranges of equal width between the smallest and the largest that occur.  So a
+    few extreme values don't push all others into one range.  The ranges follow from the data
+    only, so repeated or retried stages always agree.
+    """
+    number = F.col(value).cast("double")
+    power = F.floor(F.log2(F.abs(number))) + 2000
+    band = F.when(number > 0, power).when(number < 0, -power).otherwise(0)
+    banded = counts.withColumn("_band", band)
+    ends = banded.groupBy("_band", *keys).agg(
+        F.min(number).alias("_low"), F.max(number).alias("_high")
+    )
+    renamed = {k: f"_e_{i}" for i, k in enumerate(["_band", *keys])}
+    ends = ends.withColumnsRenamed(renamed)
+    same = reduce(and_, (banded[k].eqNullSafe(ends[r]) for k, r in renamed.items()))
+    place = (number - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    inside = F.when(F.col("_high") > F.col("_low"), F.floor(place * (SLICES - 1))).otherwise(0)
+    ranged = banded.join(ends, same).withColumn("_slice", F.col("_band") * SLICES + inside)
+    return ranged.drop("_band", "_low", "_high", *renamed.values())
+
+
 def running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Adds ``_cum`` (count of values at or below this one in its key group) and ``_tot``
     (the group's count) to a value-count table, without gathering a group in one task.
 
-    Each group's values are cut into ``SLICES`` ranges of equal width between its smallest
-    and largest value.  A small window over the ranges' totals gives every range its offset,
-    and the running count inside a range is that offset plus a window over the range alone.
-    The ranges follow from the data only, so repeated or retried stages always agree.
+    Each group's values are cut into ranges.  A small window over the ranges' totals gives
+    every range its offset, and the running count inside a range is that offset plus a window
+    over the range alone.
     """
     renamed = [F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)]
-
-    def same_group(left: DataFrame, right: DataFrame) -> Column:
-        return reduce(and_, (left[k].eqNullSafe(right[f"_o_{i}"]) for i, k in enumerate(keys)))
-
-    ends = counts.groupBy(*keys).agg(
-        F.min(value).cast("double").alias("_low"),
-        F.max(value).cast("double").alias("_high"),
-        F.sum(count).alias("_tot"),
-    )
-    ends = ends.select(*renamed, "_low", "_high", "_tot")
-    place = (F.col(value).cast("double") - F.col("_low")) / (F.col("_high") - F.col("_low"))
-    slice_no = F.when(F.col("_high") > F.col("_low"), F.floor(place * (SLICES - 1))).otherwise(0)
-    dropped = [f"_o_{i}" for i in range(len(keys))]
-    sliced = counts.join(ends, same_group(counts, ends)).withColumn("_slice", slice_no)
-    sliced = sliced.drop("_low", "_high", *dropped)
+    sliced = value_ranges(counts, keys, value)
     totals = sliced.groupBy("_slice", *keys).agg(F.sum(count).alias("_slice_n"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_slice").alias("_o_slice"),
         *renamed,
         F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_slice_n").over(group).alias("_tot"),
     )
     same_slice = sliced["_slice"] == offsets["_o_slice"]
-    placed = sliced.join(offsets, same_slice & same_group(sliced, offsets))
+    same_group = reduce(and_, (sliced[k].eqNullSafe(offsets[f"_o_{i}"]) for i, k in enumerate(keys)))
+    placed = sliced.join(offsets, same_slice & same_group)
     inside = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return placed.withColumn("_cum", F.col("_offset") + F.sum(count).over(inside)).drop(
-        "_slice", "_o_slice", "_offset", *dropped
+        "_slice", "_o_slice", "_offset", *[f"_o_{i}" for i in range(len(keys))]
     )
 
 

@@ -45,30 +45,40 @@ def restart_clean(spark: SparkSession, raw_root: str, curated_root: str) -> Data
 
 
 def zone_changes(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
-    """``table_name, rows_added, rows_removed, rows_changed`` between two curated zones.
+    """``table_name, previous_rows, current_rows, added, removed, changed`` between two curated zones.
 
-    Whole rows are counted on both sides, repeats included.  In tables with a key, a row that
-    went and one that came under the same key are one changed row; tables without a key have
-    no changed rows, only added and removed ones.
+    Equal rows of the two zones pair off one to one, NULL being equal to NULL.  Of the rows
+    left under one id, a table's first column, as many as both zones have are changed ones; the
+    others were added or removed.  Every table appears, also where nothing differs.
     """
 
     def changes(name: str) -> DataFrame:
         spec = retail.RETAIL_SPECS[name]
 
-        def side(root: str, sign: int) -> DataFrame:
-            rows = read_table(spark, f"{root}/{name}", spec)
-            return rows.select(*spec.column_names, F.lit(sign).alias("_n"))
-
-        counted = side(before_root, -1).unionByName(side(after_root, 1))
-        surplus = counted.groupBy(*spec.column_names).agg(F.sum("_n").alias("_n")).where("_n != 0")
-        came, went = F.greatest("_n", F.lit(0)).alias("_came"), F.greatest(-F.col("_n"), F.lit(0)).alias("_went")
-        moved = surplus.select(*spec.key, came, went)
-        both = F.lit(0)
-        if spec.key:
-            moved = moved.groupBy(*spec.key).agg(F.sum("_came").alias("_came"), F.sum("_went").alias("_went"))
-            both = F.least("_came", "_went")
-        totals = {"rows_added": F.col("_came") - both, "rows_removed": F.col("_went") - both, "rows_changed": both}
+        def side(root: str, previous: int) -> DataFrame:
+            rows = read_table(spark, f"{root}/{name}", spec).select(*spec.column_names)
+            return rows.withColumns({"_previous": F.lit(previous), "_current": F.lit(1 - previous)})
+
+        both = side(before_root, 1).unionByName(side(after_root, 0))
+        counted = both.groupBy(*spec.column_names).agg(
+            F.sum("_previous").alias("_previous"), F.sum("_current").alias("_current")
+        )
+        surplus = F.col("_current") - F.col("_previous")
+        by_id = counted.groupBy(spec.column_names[0]).agg(
+            F.sum("_previous").alias("previous_rows"),
+            F.sum("_current").alias("current_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("_came"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("_went"),
+        )
+        changed = F.least("_came", "_went")
+        totals = {
+            "previous_rows": F.col("previous_rows"),
+            "current_rows": F.col("current_rows"),
+            "added": F.col("_came") - changed,
+            "removed": F.col("_went") - changed,
+            "changed": changed,
+        }
         sums = [F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(total) for total, rows in totals.items()]
-        return moved.agg(*sums).select(F.lit(name).alias("table_name"), *totals)
+        return by_id.agg(*sums).select(F.lit(name).alias("table_name"), *totals)
 
     return reduce(DataFrame.unionByName, map(changes, retail.RETAIL_SPECS))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyzone.operators import baskets, fifo
 from tidyzone.operators import sales as ops
-from tidyzone.plans.retail import curated
+from tidyzone.plans.retail import curated, read_raw
 
 
 def revenue_by_branch_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
@@ -85,3 +86,12 @@ def sales_by_weekday(spark: SparkSession, root: str, curated_root: str | None =
 
 def approx_distinct_customers_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
     return ops.approx_distinct_customers_month(curated(spark, root, "venta", curated_root))
+
+
+def fifo_profit_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
+    return fifo.fifo_profit_month(curated(spark, root, "venta", curated_root), curated(spark, root, "compra", curated_root))
+
+
+def product_pairs_top_products(spark: SparkSession, root: str, min_percent: int = 1) -> DataFrame:
+    """Product pairs that at least ``min_percent`` percent of the customers bought, from all raw sales."""
+    return baskets.frequent_pairs(read_raw(spark, root, "venta"), "IdCliente", "IdProducto", min_percent)

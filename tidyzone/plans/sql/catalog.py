@@ -70,5 +70,7 @@ EXPECTED_SQL = {
     "cleaning_losses": "cleaning_losses",
     "nearest_branch_per_customer": "nearest_branch",
     "customer_entity_resolution": "customer_groups",
+    "fifo_profit_month": "fifo_profit_month",
+    "product_pairs_top_products": "frequent_product_pairs",
     "curated_profile": "curated_profile_metrics",
 }
