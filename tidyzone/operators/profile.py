@@ -235,12 +235,12 @@ def distinct_values(
     )
 
 
-def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The long profile report: ``table_name, column_name, metric, value``.
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, value, copies, rows, repeated``: every value, as text, of each column.
 
-    Table metrics (column NULL): ``row_count``, ``column_count``, ``duplicate_groups``,
-    ``surplus_rows``.  Column metrics: ``null_count`` (NULL, NaN or NaN text) and
-    ``distinct_count`` (NULL one value).
+    ``copies`` counts rows and ``rows`` distinct whole rows with that value.  One line per table
+    has no column name and counts all its rows; there, ``repeated`` is the number of distinct
+    rows that occur more than once.
 
     Each table is read once.  Its rows are grouped as a whole; every distinct row then counts
     for itself and, with its number of copies, for each of its values.
@@ -249,7 +249,7 @@ def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         rows = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count("*").alias("_copies"))
 
-        def cell(column: str | None, value, repeated) -> Column:
+        def cell(column: str | None, value: Column, repeated: Column) -> Column:
             return F.struct(
                 F.lit(column).cast("string").alias("column_name"),
                 value.cast("string").alias("value"),
@@ -260,9 +260,19 @@ def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
         whole = cell(None, F.lit(None), F.col("_copies") > 1)
         cells = [cell(c, F.col(_q(c)), F.lit(0)) for c in df.columns]
         frames.append(rows.select(F.lit(name).alias("table_name"), F.inline(F.array(whole, *cells))))
-    values = _union_all(frames).groupBy("table_name", "column_name", "value").agg(
-        F.sum("copies").alias("copies"), F.sum("repeated").alias("repeated"), F.count("*").alias("rows")
+    return _union_all(frames).groupBy("table_name", "column_name", "value").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows"), F.sum("repeated").alias("repeated")
     )
+
+
+def profile_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The long profile report: ``table_name, column_name, metric, value``.
+
+    Table metrics (column NULL): ``row_count``, ``column_count``, ``duplicate_groups``,
+    ``surplus_rows``.  Column metrics: ``null_count`` (NULL, NaN or NaN text) and
+    ``distinct_count`` (NULL one value).  Each table is read once.
+    """
+    values = value_counts(tables)
     missing = F.col("value").isNull() | F.coalesce(reads_as_nan("value"), F.lit(False))
     counted = values.groupBy(F.col("table_name").alias("_table"), F.col("column_name").alias("_column")).agg(
         F.sum("copies").alias("row_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyzone.functions.parse import parse_decimal, parse_int
-from tidyzone.operators import clean, profile, stats
+from tidyzone.operators import clean, keys, profile, stats
 from tidyzone.plans.retail import PROVINCE_ALIASES, RAW_TABLES, VENTA, read_raw
 from tidyzone.session import ensure_checkpoint_dir
 
@@ -294,3 +294,13 @@ def cast_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_headers(spark: SparkSession, root: str) -> DataFrame:
     return clean.trim_headers(read_raw(spark, root, "producto"))
+
+
+def candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of columns that tells a raw table's rows apart."""
+    return keys.candidate_keys(raw_tables(spark, root))
+
+
+def find_table_links(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of raw tables that refer to another table's identifying column, by their values."""
+    return keys.find_links(raw_tables(spark, root))

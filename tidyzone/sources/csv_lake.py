@@ -10,7 +10,9 @@ by executors.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -46,38 +48,30 @@ def discover_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     return files.select("path", table_name_of(F.col("path")).alias("table_name"))
 
 
-def header_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """``path, header``: the first line of every matching file, in one distributed job.
+def exact_path(path: str) -> str:
+    """A path that Spark's readers take as it is, also with characters of a file pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
-    Lines of each file's first split are kept and the one with the smallest row id per
-    file is its first line (row ids grow in file order within a split).
+
+def header_lines(spark: SparkSession, paths: Collection[str], parallel: int = 16) -> dict[str, str | None]:
+    """The first line of each file, None for an empty one.
+
+    A task stops reading a file after the line it is asked for, so only the start of each file
+    is read, whatever its size.  Up to ``parallel`` files are read at a time.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .text(root)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    first = lines.where(F.col("_start") == 0).groupBy("path").agg(
-        F.min_by("value", "_row").alias("header")
-    )
-    # File metadata writes paths as URIs; a plus sign there is a plus sign, not a space.
-    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return first.select(plain.alias("path"), F.regexp_replace("header", "^\ufeff", "").alias("header"))
+
+    def first_line(path: str) -> str | None:
+        lines = spark.read.text(exact_path(path)).where(F.col("_metadata.file_block_start") == 0)
+        row = lines.select("value").head()
+        return row["value"].removeprefix("\ufeff") if row else None
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(zip(paths, pool.map(first_line, paths)))
 
 
-def delimiter_of(header) -> F.Column:
-    """The first of comma, semicolon and pipe that occurs in the header, else NULL."""
-    expr = None
-    for d in DELIMITERS:
-        cond = F.instr(header, d) > 0
-        expr = F.when(cond, F.lit(d)) if expr is None else expr.when(cond, F.lit(d))
-    return expr
+def delimiter_of(header: str | None) -> str | None:
+    """The first of comma, semicolon and pipe that occurs in the header, else None."""
+    return next((d for d in DELIMITERS if d in (header or "")), None)
 
 
 def list_files(
@@ -85,17 +79,22 @@ def list_files(
     root: str,
     explicit: Mapping[str, str] | None = None,
     pattern: str = "*.csv",
+    only: Collection[str] | None = None,
 ) -> list[Row]:
     """``path, table_name, header, delimiter`` of every CSV file under ``root``.
 
     ``explicit`` maps paths (as listed by :func:`discover_files`) to a delimiter to use as
-    given.  Raises ``ValueError`` naming every file that is empty, and every other file
-    whose header holds none of the candidates, so no file is ever left out silently.
+    given; ``only`` leaves out, unread, all files but these.  Raises ``ValueError`` naming every
+    file that is empty, and every other file whose header holds none of the candidates, so no
+    file is ever left out silently.
     """
-    found = discover_files(spark, root, pattern).join(header_lines(spark, root, pattern), "path", "left")
-    rows = found.withColumn("delimiter", delimiter_of(F.col("header"))).orderBy("path").collect()
-    given = explicit or {}
-    files = [Row(**(r.asDict() | {"delimiter": given.get(r["path"], r["delimiter"])})) for r in rows]
+    found = discover_files(spark, root, pattern).orderBy("path").collect()
+    chosen = [r for r in found if only is None or r["path"] in only]
+    headers, given = header_lines(spark, [r["path"] for r in chosen]), explicit or {}
+    files = [
+        Row(**r.asDict(), header=headers[r["path"]], delimiter=given.get(r["path"], delimiter_of(headers[r["path"]])))
+        for r in chosen
+    ]
     empty = [r["path"] for r in files if r["header"] is None]
     if empty:
         raise ValueError(f"no header, the file is empty: {', '.join(empty)}")
@@ -138,7 +137,7 @@ def read_csv_table(spark: SparkSession, parts: Sequence[Row]) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("encoding", "UTF-8")
-            .csv(sorted(paths))
+            .csv([exact_path(p) for p in sorted(paths)])
         )
         frames.append(trim_headers(df))
     out = frames[0]
