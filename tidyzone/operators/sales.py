@@ -334,3 +334,43 @@ def approx_distinct_customers_month(sales: DataFrame, lg_config_k: int = 12) ->
     return s.groupBy("IdSucursal", month_of("Fecha").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("IdCliente", lg_config_k)).cast("double").alias("customers_estimate")
     )
+
+
+def sales_mart(
+    sales: DataFrame,
+    calendar: DataFrame,
+    channels: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    branches: DataFrame,
+    employees: DataFrame,
+) -> DataFrame:
+    """Every sale line with what the dimensions tell about it, in one wide row.
+
+    Row count and sums stay those of the sales: an id or date that is NULL or unknown leaves
+    that dimension's columns NULL, and so does an employee id that several people share.
+    """
+    one_person = employees.groupBy("IdEmpleado").agg(
+        F.count("*").alias("_people"), F.first("Apellido").alias("Apellido"), F.first("Nombre").alias("Nombre")
+    )
+    day = F.date_format("Fecha", "yyyyMMdd").cast("long")
+    wide = sales.withColumns({"Importe": F.col("Precio") * F.col("Cantidad"), "_day": day})
+    dimensions = [
+        (calendar, "IdFecha", "_day", {c: c for c in ("Anio", "Mes", "Trimestre", "DiaNombre")}),
+        (channels, "IdCanalVenta", "IdCanal", {"Descripcion": "Canal"}),
+        (products, "IdProducto", "IdProducto", {"Concepto": "Concepto", "Tipo": "Tipo"}),
+        (customers, "IdCliente", "IdCliente", {"Provincia": "ProvinciaCliente", "Localidad": "LocalidadCliente"}),
+        (branches, "IdSucursal", "IdSucursal", {"Sucursal": "Sucursal", "Provincia": "ProvinciaSucursal"}),
+        (
+            one_person.where("_people = 1"),
+            "IdEmpleado",
+            "IdEmpleado",
+            {"Apellido": "ApellidoEmpleado", "Nombre": "NombreEmpleado"},
+        ),
+    ]
+    told = []
+    for rows, key, own, columns in dimensions:
+        named = rows.select(F.col(key).alias("_key"), *[F.col(c).alias(new) for c, new in columns.items()])
+        wide = wide.join(named, wide[own] == named["_key"], "left").drop("_key")
+        told += columns.values()
+    return wide.select(*sales.columns, "Importe", *told)

@@ -7,13 +7,14 @@ is the same spec-driven chain (:func:`clean_table`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyzone.operators import clean, stats
-from tidyzone.plans.spec import TableSpec
+from tidyzone.plans.spec import SpellingList, TableSpec
 from tidyzone.session import fresh_folder
 from tidyzone.sources import parquet_zone
 
@@ -244,19 +245,23 @@ RETAIL_SPECS: dict[str, TableSpec] = {
 RAW_TABLES: tuple[str, ...] = tuple(RETAIL_SPECS)
 
 ALIAS_SETS: Mapping[str, Mapping[str, tuple[str, ...]]] = {"provinces": PROVINCE_ALIASES}
+Spellings = Mapping[str, Mapping[str, tuple[str, ...]]] | Sequence[SpellingList]
 
 
 def clean_table(
     raw: DataFrame,
     spec: TableSpec,
     repair_and_impute: bool = True,
-    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
+    spellings: Spellings = ALIAS_SETS,
 ) -> DataFrame:
     """Turn one raw table into its curated form, as ``spec`` describes (no I/O).
 
     Exact repeats are removed on the raw text, before anything is parsed; repair runs
-    before imputation so outliers do not pull the means.  ``spellings`` holds, under the name
-    that the spec gives it, each list of canonical values and what else they are written as.
+    before imputation so outliers do not pull the means.
+
+    ``spellings`` holds, under the name that the spec gives it, each list of canonical values
+    and what else they are written as.  Or it is a sequence of :class:`SpellingList` for any text
+    columns, applied in order, each to what earlier ones made, in place of the spec's own lists.
     """
     df = clean.trim_headers(raw)
     if spec.drop_empty:
@@ -268,8 +273,13 @@ def clean_table(
     df = clean.rename_columns(df, spec.renames)
     if spec.blanks:
         df = clean.blank_to_null(df)
-    for column, alias_set in spec.aliases:
-        df = clean.canonicalize_values(df, column, spellings[alias_set])
+    if isinstance(spellings, Mapping):
+        for column, alias_set in spec.aliases:
+            df = clean.canonicalize_values(df, column, spellings[alias_set])
+    else:
+        for own in spellings:
+            if own.table == spec.name:
+                df = clean.canonicalize_values(df, own.column, {own.canonical: own.spellings})
     if spec.trim_upper:
         df = clean.trim_upper(df, spec.trim_upper)
     df = clean.cast_schema(df, spec.types)
@@ -297,7 +307,7 @@ def clean_and_write(
     raw_root: str,
     name: str,
     curated_root: str | None = None,
-    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
+    spellings: Spellings = ALIAS_SETS,
 ) -> DataFrame:
     """Clean one raw table, overwrite its curated folder, and return the curated rows."""
     spec = RETAIL_SPECS[name]
@@ -321,7 +331,7 @@ def clean_job(
     raw_root: str,
     curated_root: str | None = None,
     parallel: int = 4,
-    spellings: Mapping[str, Mapping[str, tuple[str, ...]]] = ALIAS_SETS,
+    spellings: Spellings = ALIAS_SETS,
 ) -> DataFrame:
     """Clean all eleven raw tables into ``curated_root`` (one folder per table).
 
@@ -353,6 +363,17 @@ def clean_job(
     return out
 
 
+def listed_values(spark: SparkSession, curated_root: str, lists: Sequence[SpellingList]) -> DataFrame:
+    """``table_name, column_name, value, row_count``: what the columns named by spelling lists hold
+    in a written curated zone, NULL included."""
+    frames = []
+    for table, column in dict.fromkeys((own.table, own.column) for own in lists):
+        rows = parquet_zone.read_table(spark, f"{curated_root}/{table}", RETAIL_SPECS[table])
+        counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+        frames.append(counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _clean_one(name: str):
     def run(spark: SparkSession, raw_root: str, curated_root: str | None = None) -> DataFrame:
         return clean_and_write(spark, raw_root, name, curated_root)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyzone.operators import baskets, fifo
 from tidyzone.operators import sales as ops
 from tidyzone.plans.retail import curated, read_raw
+from tidyzone.session import fresh_folder
+from tidyzone.sources.parquet_zone import write_table
 
 
 def revenue_by_branch_month(spark: SparkSession, root: str, curated_root: str | None = None) -> DataFrame:
@@ -95,3 +97,14 @@ def fifo_profit_month(spark: SparkSession, root: str, curated_root: str | None =
 def product_pairs_top_products(spark: SparkSession, root: str, min_percent: int = 1) -> DataFrame:
     """Product pairs that at least ``min_percent`` percent of the customers bought, from all raw sales."""
     return baskets.frequent_pairs(read_raw(spark, root, "venta"), "IdCliente", "IdProducto", min_percent)
+
+
+def sales_mart_job(
+    spark: SparkSession, root: str, curated_root: str | None = None, mart_root: str | None = None
+) -> DataFrame:
+    """Write the wide sales table to ``<mart_root>/sales``, replacing it, and return it read back."""
+    names = ("venta", "calendario", "canaldeventa", "producto", "cliente", "sucursal", "empleado")
+    wide = ops.sales_mart(*[curated(spark, root, name, curated_root) for name in names])
+    folder = f"{mart_root or fresh_folder(spark, 'mart')}/sales"
+    write_table(wide, folder)
+    return spark.read.parquet(folder)

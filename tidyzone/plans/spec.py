@@ -56,3 +56,13 @@ class TableSpec:
         return ", ".join(
             f"`{c}` {self.spark_type(c)}" for c in self.column_names if c != self.partition_by
         )
+
+
+@dataclass(frozen=True)
+class SpellingList:
+    """Exact spellings of a text column of a curated table that mean one canonical value."""
+
+    table: str
+    column: str
+    spellings: tuple[str, ...]
+    canonical: str

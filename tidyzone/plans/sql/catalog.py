@@ -72,5 +72,6 @@ EXPECTED_SQL = {
     "customer_entity_resolution": "customer_groups",
     "fifo_profit_month": "fifo_profit_month",
     "product_pairs_top_products": "frequent_product_pairs",
+    "sales_mart_job": "wide_sales",
     "curated_profile": "curated_profile_metrics",
 }

@@ -10,6 +10,8 @@ prune folders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +98,26 @@ def publish(
     return out
 
 
+def publish_existing(
+    spark: SparkSession,
+    curated_root: str,
+    database: str = DATABASE,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Register a zone that is already written, whose files stay as they are.
+
+    Returns ``table_name, row_count, distinct_ids`` as read through the catalog; an id is a
+    table's first column.
+    """
+    create_database(spark, database, database_location)
+    frames = []
+    for spec in retail.RETAIL_SPECS.values():
+        rows = spark.table(register_table(spark, spec, f"{curated_root}/{spec.name}", database))
+        counts = rows.agg(F.count("*").alias("row_count"), F.count_distinct(spec.column_names[0]).alias("distinct_ids"))
+        frames.append(counts.select(F.lit(spec.warehouse_name).alias("table_name"), "row_count", "distinct_ids"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _workspace(spark: SparkSession) -> tuple[str, str]:
     base = fresh_folder(spark, "warehouse")
     return f"{base}/curated", f"{base}/{DATABASE}.db"
