@@ -220,6 +220,20 @@ def test_quantity_model_beats_product_mean(spark, sf01):
     assert row["model"] <= row["baseline"]
 
 
+@pytest.mark.parametrize("feature", ["IdProducto", "IdCanal", "IdSucursal", "Precio"])
+def test_quantity_model_learns_from_every_feature(spark, feature):
+    from tidyzone.operators import learn
+
+    names = ["IdProducto", "IdCanal", "IdSucursal", "Precio"]
+    # Made-up sales: one feature alone decides between 2 and 5 units.
+    rows = [tuple((100 if i % 2 else 1) if n == feature else 7 for n in names) + (5 if i % 2 else 2,) for i in range(400)]
+    sales = spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names) + ", Cantidad int")
+    found = learn.QuantityModel().fit(sales).predict(sales)
+    assert found.where("predicted_cantidad != Cantidad").count() == 0
+    nothing = learn.QuantityModel().fit(sales.limit(0)).predict(sales.limit(1))
+    assert nothing.first()["predicted_cantidad"] == 1
+
+
 def test_merge_law_and_conflicts(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c")], "k int, v string")
     # Made-up batch: key 2 updated, key 4 inserted, key 5 in conflict.
@@ -275,10 +289,19 @@ def test_warehouse_reads_back(spark, sf01):
     assert branches.count() == 40 and branches.columns == retail.SUCURSAL.column_names
 
 
-@pytest.mark.parametrize("name", ["employee_sales_rank", "top_products_per_type"])
-def test_ranked_reports_keep_ties(spark, sf01, name):
-    df = getattr(sales_reports, name)(spark, sf01)
-    assert df.where("rank < 1").count() == 0
+def test_ranked_reports_keep_ties(spark):
+    from tidyzone.operators import sales as ops
+
+    # Made-up sales: two sellers and two products share the second place, three the fourth.
+    units = [9, 7, 7, 5, 4, 4, 4, 1]
+    rows = [(1, i, i, "2023-01-01", 10, n) for i, n in enumerate(units)]
+    sales = spark.createDataFrame(rows, "IdSucursal int, IdEmpleado int, IdProducto int, day string, p int, Cantidad int")
+    sales = sales.selectExpr("*", "date(day) AS Fecha", "CAST(p AS decimal(18,2)) AS Precio")
+    products = spark.createDataFrame([(i, "A", f"p{i}") for i in range(8)], "IdProducto int, Tipo string, Concepto string")
+    sellers = {r["IdEmpleado"]: r["rank"] for r in ops.employee_sales_rank(sales).collect()}
+    assert sellers == {0: 1, 1: 2, 2: 2, 3: 3}
+    best = {r["IdProducto"]: r["rank"] for r in ops.top_products_per_type(sales, products).collect()}
+    assert best == {0: 1, 1: 2, 2: 2, 3: 4, 4: 5, 5: 5, 6: 5}
 
 
 def test_curated_profile_counts_curated_rows(spark, sf001, tmp_path):

@@ -11,10 +11,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyzone.operators.stats import running_counts
 
 # ---- product type from its description -----------------------------------------------
 
@@ -74,63 +73,79 @@ def type_holdout_accuracy(products: DataFrame, seed: int = 42, train_share: floa
 # ---- quantity imputation ---------------------------------------------------------------
 
 
-def _median_table(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Exact lower median of ``value`` per key group (a value that occurs in the group).
-
-    Running counts come from :func:`tidyzone.operators.stats.running_counts`, so a group
-    with very many distinct values is still split over many tasks.
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_counts(counts, keys, value, "_c")
-    return ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") * 2 >= F.col("_tot"), F.col(value))).alias(name),
-        F.sum("_c").alias(f"{name}_support"),
-    )
+PRICE_STEPS = 4  # price bands for each doubling
 
 
 class QuantityModel:
-    """Median quantity per (product, channel), backed off to the product, then to all sales.
+    """The middle of the quantities to expect for a product, channel, branch and price.
+
+    How often each quantity was sold of the product is the starting point, and every other
+    feature makes quantities likelier that are more frequent with it than overall.  Rare products
+    and feature values are drawn towards all sales, as if they had ``weight`` sales like these.
+    The median of the result has the smallest expected absolute error.
 
-    The median minimises absolute error, so it is the constant to beat a rounded mean on
-    that measure; a (product, channel) cell is used only with ``min_support`` training
-    rows, otherwise its product's median, otherwise the overall median.
+    Every table has one row per feature value, with its distinct quantities and their counts.
     """
 
-    def __init__(self, min_support: int = 30):
-        self.min_support = min_support
+    FEATURES = ("IdCanal", "IdSucursal", "_band")
+
+    def __init__(self, weight: float = 50.0):
+        self.weight = weight
+
+    @staticmethod
+    def _banded(rows: DataFrame) -> DataFrame:
+        price = F.when(F.col("Precio") > 0, F.col("Precio").cast("double"))
+        return rows.withColumn("_band", F.floor(F.log2(price) * PRICE_STEPS))
 
     def fit(self, labelled: DataFrame) -> "QuantityModel":
-        self.by_cell = _median_table(labelled, ["IdProducto", "IdCanal"], "Cantidad", "_cell_med")
-        self.by_product = _median_table(labelled, ["IdProducto"], "Cantidad", "_prod_med")
-        overall = _median_table(labelled.withColumn("_all", F.lit(1)), ["_all"], "Cantidad", "_all_med")
-        row = overall.first()
-        self.overall = row["_all_med"] if row is not None else None
+        sold = self._banded(labelled).where(F.col("Cantidad") > 0)
+
+        def counts(feature: str) -> DataFrame:
+            each = sold.groupBy(feature, "Cantidad").agg(F.count("*").cast("double").alias("n"))
+            entries = F.map_from_entries(F.collect_list(F.struct("Cantidad", "n")))
+            return each.groupBy(F.col(feature).alias(f"_key{feature}")).agg(entries.alias(f"_n{feature}"))
+
+        self.counts = {feature: counts(feature) for feature in ("IdProducto", *self.FEATURES)}
+        overall = sold.groupBy("Cantidad").agg(F.count("*").alias("n")).orderBy("Cantidad").collect()
+        total = sum(r["n"] for r in overall)
+        self.shares = {r["Cantidad"]: r["n"] / total for r in overall}
         return self
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        cell = self.by_cell.withColumnsRenamed({"IdProducto": "_cp", "IdCanal": "_cc"})
-        prod = self.by_product.withColumnRenamed("IdProducto", "_pp")
-        joined = (
-            rows.join(
-                cell,
-                rows["IdProducto"].eqNullSafe(cell["_cp"]) & rows["IdCanal"].eqNullSafe(cell["_cc"]),
-                "left",
-            )
-            .join(prod, rows["IdProducto"].eqNullSafe(prod["_pp"]), "left")
-        )
-        use_cell = F.col("_cell_med_support") >= self.min_support
-        pred = F.when(use_cell, F.col("_cell_med")).otherwise(
-            F.coalesce(F.col("_prod_med"), F.lit(self.overall).cast("int"))
-        )
-        return joined.withColumn("predicted_cantidad", F.greatest(pred.cast("int"), F.lit(1)))
-
-
-def impute_quantity_model(repaired_sales: DataFrame, min_support: int = 30) -> DataFrame:
+        """``rows`` with ``predicted_cantidad``, which is 1 if there was nothing to learn from."""
+        if not self.shares:
+            return rows.withColumn("predicted_cantidad", F.lit(1))
+        found = self._banded(rows)
+        for feature, counts in self.counts.items():
+            found = found.join(counts, found[feature].eqNullSafe(counts[f"_key{feature}"]), "left")
+        known = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(share).alias("share")) for q, share in self.shares.items()])
+
+        def seen(feature: str, quantity: Column) -> Column:
+            return F.coalesce(F.try_element_at(f"_n{feature}", quantity), F.lit(0.0))
+
+        def likelihood(x: Column) -> Column:
+            found = seen("IdProducto", x["q"]) + x["share"] * self.weight
+            for feature in self.FEATURES:
+                # Leaves out what is the same for all quantities.
+                found = found * (seen(feature, x["q"]) / x["share"] + self.weight)
+            return F.struct(x["q"].alias("q"), found.alias("p"))
+
+        def step(state: Column, x: Column) -> Column:
+            so_far = state["so_far"] + x["p"]
+            here = F.when(so_far * 2 >= F.col("_all"), x["q"])
+            return F.struct(so_far.alias("so_far"), F.coalesce(state["q"], here).alias("q"))
+
+        found = found.withColumn("_likely", F.transform(known, likelihood))
+        found = found.withColumn("_all", F.aggregate("_likely", F.lit(0.0), lambda total, x: total + x["p"]))
+        start = F.struct(F.lit(0.0).alias("so_far"), F.lit(None).cast("int").alias("q"))
+        middle = F.aggregate("_likely", start, step, lambda state: state["q"])
+        return found.select(*rows.columns, middle.alias("predicted_cantidad"))
+
+
+def impute_quantity_model(repaired_sales: DataFrame) -> DataFrame:
     """``IdVenta, predicted_cantidad`` for sale lines with NULL or zero quantity."""
-    labelled = repaired_sales.where(F.col("Cantidad").isNotNull() & (F.col("Cantidad") != 0))
     missing = repaired_sales.where(F.col("Cantidad").isNull() | (F.col("Cantidad") == 0))
-    model = QuantityModel(min_support).fit(labelled)
-    return model.predict(missing).select("IdVenta", "predicted_cantidad")
+    return QuantityModel().fit(repaired_sales).predict(missing).select("IdVenta", "predicted_cantidad")
 
 
 # ---- monthly revenue forecast ----------------------------------------------------------
