@@ -84,23 +84,26 @@ def segments(positions: list[int], values: list[float]) -> list[tuple[int, int,
     Only words above zero are given; each word between them scores ``NEUTRAL``.  A segment
     is maximal when no extension or part of it scores higher.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, total before, total at end
+    # First word, last word, total before, total at end, and the place of the nearest earlier
+    # segment with a smaller total before; following these places keeps the scan linear.
+    stack: list[tuple[int, int, float, float, int]] = []
     running, previous = 0.0, -1
     for at, value in zip(positions, values):
         running += NEUTRAL * (at - previous - 1)
         previous = at
         first, before = at, running
         running += value
+        k = len(stack) - 1
         while True:
-            k = len(stack) - 1
             while k >= 0 and stack[k][2] >= before:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= running:
-                stack.append((first, at, before, running))
+                stack.append((first, at, before, running, k))
                 break
-            first, before = stack[k][0], stack[k][2]
+            first, _, before, _, smaller = stack[k]
             del stack[k:]
-    return [(first, last, end - before) for first, last, before, end in stack]
+            k = smaller
+    return [(first, last, end - before) for first, last, before, end, _ in stack]
 
 
 def passages(text: bytes, lexicon: dict[bytes, float]) -> tuple[int, list[tuple[int, int, float]]]:
