@@ -334,6 +334,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     series = defaultdict(list)
     for r in monthly.collect():
         series[r["IdSucursal"]].append(((r["month"].year - 2000) * 12 + r["month"].month, float(r["revenue"])))
+    latest = max(t for points in series.values() for t, _ in points)
     got = advanced.forecast_branch_revenue(spark, sf001).collect()
     assert len(got) == 3 * len(series)
     for r in got:
@@ -342,8 +343,8 @@ def test_forecast_matches_least_squares(spark, sf001):
         y = np.array([p[1] for p in points])
         slope, intercept = np.polyfit(t, y, 1) if len(points) > 1 else (0.0, y.mean())
         tf = (r["month"].year - 2000) * 12 + r["month"].month
-        assert math.isclose(r["forecast_revenue"], intercept + slope * tf, rel_tol=1e-6, abs_tol=1e-3)
-        assert tf > max(p[0] for p in points) and tf <= max(p[0] for p in points) + 3
+        assert math.isclose(r["forecast_revenue"], max(0, intercept + slope * tf), rel_tol=1e-6, abs_tol=1e-3)
+        assert latest < tf <= latest + 3
 
 
 def test_clusters_assign_points_to_nearest_centre(spark, sf001):
@@ -357,8 +358,13 @@ def test_clusters_assign_points_to_nearest_centre(spark, sf001):
 
 def test_anomaly_scores_match_robust_z(spark, sf001):
     rows = advanced.expense_anomaly_score(spark, sf001).collect()
+    assert len(rows) == retail.curated(spark, sf001, "gasto").count()
+    unknown = [r for r in rows if r["Monto"] is None]
+    assert unknown and all(r["score"] is None and r["is_anomaly"] is False for r in unknown)
     groups = defaultdict(list)
     for r in rows:
+        if r["Monto"] is None:
+            continue
         groups[(r["IdSucursal"], r["IdTipoGasto"], (r["Fecha"].month - 1) // 3 + 1 if r["Fecha"] else None)].append(r)
 
     def lower_median(values):

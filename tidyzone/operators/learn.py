@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -152,11 +152,11 @@ def impute_quantity_model(repaired_sales: DataFrame) -> DataFrame:
 
 
 def forecast_monthly(series: DataFrame, key: str, horizon: int = 3) -> DataFrame:
-    """Per ``key``: a least-squares line through (month index, revenue), extended ``horizon``
-    months after the key's last month.  Fitting needs only five sums per key.
+    """Per ``key``: a least-squares line through (month index, revenue), extended over the
+    ``horizon`` months after the last one of all keys.  Fitting needs only five sums per key.
 
     ``series`` has ``key, month, revenue``.  Output: ``key, month, forecast_revenue,
-    months_used``; keys with one month repeat their level.
+    months_used``; keys with one month repeat their level, and no forecast is below 0.
     """
     t = ((F.year("month") - 2000) * 12 + F.month("month")).cast("double")
     y = F.col("revenue").cast("double")
@@ -174,12 +174,13 @@ def forecast_monthly(series: DataFrame, key: str, horizon: int = 3) -> DataFrame
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
     )
     ahead = fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    month = F.add_months(F.col("last"), F.col("h"))
+    latest = F.max("last").over(Window.partitionBy("h"))
+    month = F.add_months(latest, F.col("h"))
     t_future = ((F.year(month) - 2000) * 12 + F.month(month)).cast("double")
     return ahead.select(
         key,
         month.alias("month"),
-        (F.col("intercept") + F.col("slope") * t_future).alias("forecast_revenue"),
+        F.greatest(F.col("intercept") + F.col("slope") * t_future, F.lit(0.0)).alias("forecast_revenue"),
         F.col("n").alias("months_used"),
     )
 
@@ -216,10 +217,10 @@ def expense_anomaly_scores(expenses: DataFrame, threshold: float = 3.5, accuracy
     score = |Monto - median| / (1.4826 * MAD), with the median and the median absolute
     deviation from mergeable quantile sketches (bounded memory per group).  Groups with
     MAD 0 score by distance in units of 1% of the median instead.  ``is_anomaly`` marks
-    scores above ``threshold``.
+    scores above ``threshold``.  An expense without an amount has no score and is no anomaly.
     """
     keys = ["IdSucursal", "IdTipoGasto", "_season"]
-    rows = expenses.where(F.col("Monto").isNotNull()).withColumn("_season", F.quarter("Fecha"))
+    rows = expenses.withColumn("_season", F.quarter("Fecha"))
     x = F.col("Monto").cast("double")
     med = rows.groupBy(*keys).agg(F.percentile_approx(x, 0.5, accuracy).alias("_median"))
     with_med = rows.join(med.withColumnsRenamed({k: f"_m_{k}" for k in keys}),
@@ -242,6 +243,6 @@ def expense_anomaly_scores(expenses: DataFrame, threshold: float = 3.5, accuracy
         "Fecha",
         "Monto",
         F.col("_median").alias("expected_monto"),
-        score.alias("score"),
-        (score > threshold).alias("is_anomaly"),
+        F.when(x.isNotNull(), score).alias("score"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
