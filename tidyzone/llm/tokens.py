@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -23,16 +23,36 @@ MOST_WORDS = 250_000
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _RUN = re.compile(f"{_OTHER}*{_SPACE}{_SPACE}+{_OTHER}*")
 
-#: Words of letters that tokenizers neither split nor normalize, other than to lower case.
-_PLAIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+#: Letters that tokenizers neither split nor normalize, other than to lower case, and the
+#: punctuation after them, which is a token group of its own.
+_PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)")
 
 #: Byte-level tokenizers show a byte as its Latin-1 character, or one from U+0100 on if that is not visible.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SHOWN = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+_SHOWN = {byte: chr(0x100 + i) for i, byte in enumerate(_HIDDEN)}
 
 _encoders: dict[str, TextEncoder] = {}
 
 
+class BlankEdge(ValueError):
+    """A word is empty or begins or ends with white space, so its neighbours matter."""
+
+
+class KnownWords(dict[str, bytes]):
+    """Ids of words that follow a space; a line's first word has a space before its key.
+
+    An unknown word is taken from ``older`` ones or else encoded.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        self.encode = encode
+        self.older = older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older.get(word) or self.encode(word)
+        return ids
+
+
 class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers."""
 
@@ -42,27 +62,26 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # By word, for a word that follows a space; a line's first word has a space before its key.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        *marks, self.newline, small, large = self.encode_whole([".", ",", "\n", " ab", " AB"])
-        self.marks = dict(zip(".,", marks))
+        self.newline, small, large, sample = self.encode_whole(["\n", " ab", " AB", " \u00e9a"])
         self.ignores_case = small == large
-        sample = " \u00e9a"
-        self.byte_level = self._encode_plain(sample) == self.encode_whole([sample])[0]
+        self.space = _SHOWN[0x20] if self.newline else ""  # some tokenizers drop white space
+        self.tokenize = self.tokenizer.model.tokenize
+        self.byte_level = self._encode_letters(self.space, "\u00e9a") == sample
+        self.known = KnownWords(self._encode_word, {})
 
     def encode(self, text: str) -> bytes:
         """All ids of one text."""
+        if len(self.known) > MOST_WORDS:
+            self.known.older = {}
+            self.known = KnownWords(self._encode_word, self.known)
         lines = [(" " + line).split(" ")[1:] for line in text.split("\n")]
         for words in lines:
             words[0] = " " + words[0]
-        known = self.known
+        known = self.known.__getitem__
         try:
-            return self.newline.join([b"".join(map(known.__getitem__, words)) for words in lines])
-        except KeyError:
-            if not self._learn([w for words in lines for w in words]):
-                return self._around_runs(text)
-        return self.newline.join([b"".join(map(known.__getitem__, words)) for words in lines])
+            return self.newline.join([b"".join(map(known, words)) for words in lines])
+        except BlankEdge:
+            return self._around_runs(text)
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of texts straight from the tokenizer."""
@@ -72,50 +91,25 @@ class TextEncoder:
             found += [array("I", x.ids).tobytes() for x in batch]
         return found
 
-    def _learn(self, words: list[str]) -> bool:
-        """Make every word known; False if white space at a word's edge forbids it."""
-        known = self.known
-        if len(known) > MOST_WORDS:
-            self.older = known.copy()
-            known.clear()
-        older = self.older
-        new = [x for x in set(words) if x not in known]
-        known.update((x, older[x]) for x in new if x in older)
-        new = [x for x in new if x not in known]
-        stems = {x: self._stem(x) for x in new}
-        if None in stems.values():
-            return False
-        wanted = [x for x in set(stems.values()) if x not in known]
-        alone = [x[1:] if x[0] == " " else " " + x for x in wanted]
-        known.update(zip(wanted, self._encode_words(alone)))
-        for word, stem in stems.items():
-            if word not in known:
-                known[word] = known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
-        return True
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word; plain ones skip the steps that would leave them as they are."""
-        plain = [self.byte_level and _PLAIN.fullmatch(w) is not None for w in words]
-        others = iter(self.encode_whole([w for w, simple in zip(words, plain) if not simple]))
-        return [self._encode_plain(w) if simple else next(others) for w, simple in zip(words, plain)]
-
-    def _encode_plain(self, word: str) -> bytes:
-        word = word if self.newline else word.lstrip()  # some tokenizers drop white space
-        word = word.lower() if self.ignores_case else word
-        shown = word.encode().decode("latin-1").translate(_SHOWN)
-        return array("I", [x.id for x in self.tokenizer.model.tokenize(shown)]).tobytes()
-
-    def _stem(self, word: str) -> str | None:
-        """A word with the same ids but for a last full stop or comma; None at white space.
-
-        After a letter or digit a single mark is a token group of its own.
-        """
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word, given as a key of the known ones."""
+        plain = _PLAIN.fullmatch(word) if self.byte_level else None
+        if plain:
+            first, letters, mark = plain.groups()
+            if mark:
+                return self.known[first + letters] + self.known[" " + mark]
+            return self._encode_letters("" if first else self.space, letters)
         bare = word.removeprefix(" ")
         if not bare or bare != bare.strip():
-            return None
-        if word[-1] in ".," and word[-2:-1].isalnum() and len(word[-2].lower()) == 1:
-            word = word[:-1]
-        return word.lower() if self.ignores_case and word.isascii() else word
+            raise BlankEdge(word)
+        return self.encode_whole([bare if word[0] == " " else " " + word])[0]
+
+    def _encode_letters(self, space: str, letters: str) -> bytes:
+        """Ids of a plain word, without the steps that would leave it as it is."""
+        letters = letters.lower() if self.ignores_case else letters
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_SHOWN)
+        return array("I", [x.id for x in self.tokenize(space + letters)]).tobytes()
 
     def _around_runs(self, text: str) -> bytes:
         """Encode words beside runs of white space together with them, the rest word by word."""
