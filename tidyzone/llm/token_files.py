@@ -25,17 +25,28 @@ from tidyzone.llm.tokens import encoder, in_small_batches
 BLOCK = 1024
 PART_IDS = 1 << 20
 PRECISION = 21  # frequencies of a part add up to 2 ** PRECISION
+SMALL_IDS = 1 << 20
 LOWEST = np.uint64(1 << 31)  # states stay at or above this
 WORD = np.uint64(32)
 
 
-def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and their shares of ``2 ** PRECISION``, each at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids, ascending, each id's place among them, and their counts."""
+    if ids.max() >= SMALL_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)  # needs no sorting, but memory up to the largest id
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), dtype=np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
+def frequencies(counts: np.ndarray) -> np.ndarray:
+    """Shares of ``2 ** PRECISION``, each at least 1, in proportion to ``counts``."""
     total = 1 << PRECISION
-    shares = np.maximum(1, counts * (total - len(symbols)) // max(1, len(ids)))
+    shares = np.maximum(1, counts * (total - len(counts)) // max(1, counts.sum()))
     shares[counts.argmax()] += total - shares.sum()
-    return symbols.astype("<u4"), shares.astype("<u4")
+    return shares.astype("<u4")
 
 
 @dataclass(frozen=True)
@@ -53,9 +64,9 @@ class Part:
 
 def encode_part(ids: np.ndarray) -> Part:
     """Encode at least one id."""
-    symbols, shares = frequencies(ids)
+    symbols, place, counts = distinct(ids)
+    shares = frequencies(counts)
     starts = np.concatenate([[0], np.cumsum(shares[:-1], dtype=np.uint64)]).astype(np.uint64)
-    place = np.searchsorted(symbols, ids)
     blocks = -(-len(ids) // BLOCK)
     sizes = np.full(blocks, BLOCK)
     sizes[-1] = len(ids) - (blocks - 1) * BLOCK
@@ -80,7 +91,7 @@ def encode_part(ids: np.ndarray) -> Part:
     sums = [zlib.crc32(ids[k : k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK)]
     return Part(
         len(ids),
-        symbols.tobytes(),
+        symbols.astype("<u4").tobytes(),
         shares.tobytes(),
         states.astype("<u8").tobytes(),
         written.sum(axis=0).astype("<u2").tobytes(),

@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 
 #: Words a worker learns before it lets those go that it has not met since the last time.
-#: At most twice as many are held, roughly 100 MB.
-MOST_WORDS = 250_000
+#: At most twice as many are held, roughly 80 MB.
+MOST_WORDS = 200_000
 
 #: White space as tokenizers define it; Python also counts the four separators 1C to 1F.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
