@@ -261,20 +261,20 @@ def test_words_are_scored_by_the_longest_kept_context(spark):
     total = sum(c for s, c in counts.items() if len(s) == 1)
     norm = total + 0.1 * (sum(len(s) == 1 for s in counts) + 1)
     root = lambda word: (counts[word,] + 0.1) / norm
+    left_out = lambda s: (counts[s] - 1 + left_out(s[1:])) / counts[s[:-1]] if len(s) > 1 else root(s[0])
     gain = Counter()
     for s, c in counts.items():
         if len(s) > 1:
-            p = root(s[-1])
-            gain[s[:-1]] += c * math.log((c - 1 + p) / (counts[s[:-1]] * p))
+            gain[s[:-1]] += c * math.log(left_out(s) / left_out(s[1:]))
     assert {len(s) for s, g in gain.items() if g >= 6} == {1, 2, 3}
 
+    state = lambda s: (counts[s] + state(s[1:])) / (counts[s[:-1]] + 1) if len(s) > 1 else root(s[0])
+
     def score(x):
         best = {}
         for i, s in spans(x):
-            if len(s) == 1:
-                best[i] = root(s[0])
-            elif gain[s[:-1]] >= 6:
-                best[i] = (counts[s] + root(s[-1])) / (counts[s[:-1]] + 1)
+            if len(s) == 1 or gain[s[:-1]] >= 6:
+                best[i] = state(s)
         return sum(map(math.log10, best.values()))
 
     table = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)

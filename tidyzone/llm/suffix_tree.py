@@ -1,9 +1,10 @@
 """Score texts with a probabilistic suffix tree over words, learnt from the whole corpus.
 
 The tree's states are the contexts of one to three words before a word.  A state is kept only
-if its own distribution of next words predicts better than the root's, judged on each
-occurrence with that occurrence left out.  States are smoothed with the root, and a word is
-scored by the longest kept context before it, or else by the root.
+if its own distribution of next words predicts better than that of its suffix, the context
+one word shorter, judged on each occurrence with that occurrence left out.  States are smoothed
+with their suffix's, and the shortest ones with the root, which holds the counts of single
+words.  A word is scored by the longest kept context before it, or else by the root.
 
 All of this follows from the counts of word sequences.  Documents are packed into blocks; a
 block sends each of its distinct sequences once, with its own count, to the slice that owns
@@ -29,7 +30,7 @@ BLOCK_TOKENS = 500_000
 SLICE_TOKENS = 1_000_000
 LEAST_SLICES = 16
 END = b""  # ends every text; no word is empty
-SMOOTHING = 1.0  # occurrences that the root adds to a state
+SMOOTHING = 1.0  # occurrences that its suffix adds to a state
 LEAST_GAIN = 6.0  # natural-log gain from which a context is kept
 
 ASKED = "slice int, block bigint, sequences binary, amounts binary"
@@ -228,12 +229,13 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
         row = left.to_pylist()[0]
         block, totals = Block(row), answers(right, False)
         root = (totals[block.at[0]] + 0.1) / norm
-        gain = np.zeros(len(totals))
+        suffix, gain = root.copy(), np.zeros(len(totals))
         for tokens, context, total, seen in block.contexts(totals):
             learnt = block.train[tokens] & (total > 1)
-            p, others = root[tokens[learnt]], total[learnt] - 1
-            left_out = (seen[learnt] - 1 + SMOOTHING * p) / ((others + SMOOTHING) * p)
-            gain += np.bincount(context[learnt], np.log(left_out), len(totals))
+            shorter, others = suffix[tokens[learnt]], total[learnt] - 1
+            left_out = (seen[learnt] - 1 + SMOOTHING * shorter) / (others + SMOOTHING)
+            gain += np.bincount(context[learnt], np.log(left_out / shorter), len(totals))
+            suffix[tokens[learnt]] = left_out
         open_ = open_contexts(block.sequences, totals)
         made = questions(row["block"], block.sequences[open_], gain[open_].astype(np.float32), slices)
         return pa.Table.from_pylist(list(made), ASK_TYPES)
@@ -244,10 +246,10 @@ def score_texts(docs: DataFrame, key: str, text: str, train: Column) -> DataFram
         kept[open_contexts(block.sequences, totals)] = answers(right, True)
         known = totals[block.at[0]]
         root = (known + 0.1) / norm
-        best = root.copy()
+        best, state = root.copy(), root.copy()
         for tokens, context, total, seen in block.contexts(totals):
-            state = (seen + SMOOTHING * root[tokens]) / (total + SMOOTHING)
-            best[tokens] = np.where(kept[context], state, best[tokens])
+            state[tokens] = (seen + SMOOTHING * state[tokens]) / (total + SMOOTHING)
+            best[tokens] = np.where(kept[context], state[tokens], best[tokens])
         n = len(block.sizes)
         columns = {
             "key": left.column("keys").combine_chunks().flatten(),
