@@ -153,7 +153,7 @@ def test_allow_rule_holds_for_all_addresses_of_a_page(spark):
     link = '<link rel="canonical" href="http://good.org/a">'
     pages = [
         (1, "http://good.org/a", ""),
-        (2, "https://bad.net/b?x=1", link),
+        (2, "https://bad.net/b?utm_source=x", link),
         (3, "http://www.bad.net/b/", None),
         (4, "http://bad.net/c", ""),
         (5, None, None),
@@ -165,12 +165,19 @@ def test_allow_rule_holds_for_all_addresses_of_a_page(spark):
     assert found == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block"}
 
 
+def test_pages_are_told_apart_by_their_parameters(spark):
+    urls = ["http://a.org/i?id=1", "https://www.a.org/i/?utm_source=x&id=1#top", "http://a.org/i?id=2", "http://a.org/i"]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    keys = [r[0] for r in table.select(url_filter.page_key(F.col("url"))).collect()]
+    assert keys == ["a.org/i?id=1", "a.org/i?id=1", "a.org/i?id=2", "a.org/i"]
+
+
 def test_relative_links_are_completed_like_in_a_browser(spark):
     targets = ["//other.net/x", "next.html", "../up", "/top", "?page=2", "https://www.far.org/y"]
     pages = [("http://site.com/a/b.html", f'<link rel="canonical" href="{t}">') for t in targets]
     links = url_filter.stated_links(spark.createDataFrame(pages, "url string, html string"), "url", "html")
     found = {(r.page, r.target) for r in links.collect()}
-    ends = ["other.net/x", "site.com/a/next", "site.com/up", "site.com/top", "site.com/a/b", "far.org/y"]
+    ends = ["other.net/x", "site.com/a/next", "site.com/up", "site.com/top", "site.com/a/b?page=2", "far.org/y"]
     assert found == {("site.com/a/b", end) for end in ends}
 
 

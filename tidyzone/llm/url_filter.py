@@ -31,6 +31,9 @@ REDIRECT = r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""
 HREF = r"""(?i)\bhref=["']?([^"'\s>]+)"""
 REFRESH_TO = r"""(?i)\burl=["']?([^"'\s>]+)"""
 
+#: Parameters that tell where a visitor came from, not what the page shows.
+TRACKING = "(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+
 
 def host_of(url: Column) -> Column:
     """Host between ``://`` and the path, ASCII upper case lowered; empty without ``://``."""
@@ -44,15 +47,23 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The query with its question mark, without the fragment; empty if there is none."""
+    return F.coalesce(F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def page_key(url: Column) -> Column:
     """One name for plain variants of an address; NULL without a host.
 
-    Scheme, ``www`` and ``m`` hosts, query, fragment, a trailing slash and a page's
-    ``.html`` ending don't count.
+    Scheme, ``www`` and ``m`` hosts, fragment, a trailing slash, a page's ``.html`` ending,
+    tracking parameters and the order of the others don't count.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
     path = F.regexp_replace(F.regexp_replace(path_of(url), r"/+$", ""), r"\.html?$", "")
-    return F.when(host != "", F.concat(host, path))
+    parts = F.split(F.substring(query_of(url), 2, 1 << 30), "&")
+    kept = F.array_sort(F.filter(parts, lambda p: (p != "") & ~p.rlike(TRACKING)))
+    query = F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")
+    return F.when(host != "", F.concat(host, path, query))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -75,7 +86,8 @@ def resolved(page: Column, target: Column) -> Column:
     full = (
         F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("/"), F.concat(site, target))
-        .when(target.rlike("^[?#]"), F.concat(site, path_of(page)))
+        .when(target.startswith("?"), F.concat(site, path_of(page), target))
+        .when(target.startswith("#"), F.concat(site, path_of(page), query_of(page)))
         .otherwise(F.concat(site, folder, target))
     )
     parts = F.aggregate(
@@ -85,7 +97,7 @@ def resolved(page: Column, target: Column) -> Column:
         .when(part == ".", done)
         .otherwise(F.concat(done, F.array(part))),
     )
-    plain = F.concat(F.lit("http://"), host_of(full), F.array_join(parts, "/"))
+    plain = F.concat(F.lit("http://"), host_of(full), F.array_join(parts, "/"), query_of(full))
     return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(plain)
 
 
