@@ -23,6 +23,14 @@ def test_suffixes_are_sorted_and_neighbours_compared(letters):
         assert share_prefix(text, np.array(order), depth).tolist() == [False, *same]
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_like_changes_of_several_words_change_the_hash(seed):
+    words = [w for word in ("der", "for", "von", "the", "and") for w in (word, word.title())]
+    texts = [f"{'er'[:cut]}{f' {w}' * 25}"[:98] + f" {end}" for w in words for cut in range(3) for end in "abinsyzDZ"]
+    rows = np.array([list(t.encode().ljust(100)) for t in texts], dtype=np.uint8)
+    assert len(np.unique(repeated_passages.row_hashes(rows, seed))) == len(set(texts))
+
+
 def brute_force(rows, width):
     seen, found = set(), []
     for key, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):

@@ -48,14 +48,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def row_hashes(rows: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of each row of bytes."""
+    """A 64-bit hash of each row of bytes.
+
+    Each word is mixed into the hash of those before it.  In a sum of the words' own hashes,
+    like changes of two words, as from "der" to "Der", can cancel out.
+    """
     width = -(-rows.shape[1] // 8) * 8
     padded = np.zeros((len(rows), width), dtype=np.uint8)
     padded[:, : rows.shape[1]] = rows
-    salts = mixed(np.arange(1, width // 8 + 1, dtype=np.uint64) * np.uint64(2 * seed + 1))
-    total = np.zeros(len(rows), dtype=np.uint64)
-    for column, salt in zip(padded.view("<u8").T, salts):
-        total += mixed(column ^ salt)
+    total = mixed(np.full(len(rows), seed, dtype=np.uint64))
+    for column in padded.view("<u8").T:
+        total = mixed(total ^ column)
     return mixed(total)
 
 
@@ -167,6 +170,10 @@ class Block:
                 asked = [planes(np.ascontiguousarray(c[which[a:b]])) for c in columns]
                 yield {"slice": k, "block": self.number, "asked": asked}
 
+    def to_sort(self, answers: np.ndarray) -> np.ndarray:
+        """Entries whose anchor has others; single strings are equal or not and need no sorting."""
+        return np.flatnonzero((answers == SORT) & (self.first < len(self.anchors)))
+
     def removed(self, answers: np.ndarray, spans: np.ndarray) -> np.ndarray:
         """Whether each byte belongs to a string that also starts earlier."""
         change = np.zeros(len(self.text) + 1, dtype=np.int64)
@@ -174,7 +181,7 @@ class Block:
         again[self.first] = answers == COPY
         np.add.at(change, self.begins[again], 1)
         np.add.at(change, self.stops[again], -1)
-        partly = self.first[answers == SORT]
+        partly = self.first[self.to_sort(answers)]
         low, high = spans.reshape(-1, 2).T.astype(np.int64)
         known = low != NOTHING
         start = self.anchors[partly[known]] - self.slack
@@ -327,7 +334,7 @@ def without_repeats(docs: DataFrame, key: str, text: str, width: int = 100, hot:
 
     def surroundings(left: pa.Table, right: pa.Table) -> pa.Table:
         block = Block(left.to_pylist()[0], width, given_up)
-        which = np.flatnonzero(answers_of(right, 0) == SORT)
+        which = block.to_sort(answers_of(right, 0))
         places = block.anchors[block.first[which]]
         texts, before, after = block.surroundings(places)
         bounds = np.array([(k << 64) // slices for k in range(slices)], dtype=np.uint64)
