@@ -264,6 +264,39 @@ def test_repair_until_stable_reaches_a_fixed_point(spark, sf01):
     assert outside.where(F.col("Precio") != F.col("mode")).count() == 0
 
 
+def repaired_by_passes(prices):
+    """Final prices of one product and the passes that changed any, one pass after another."""
+    passes = 0
+    while True:
+        known = sorted(p for p in prices if p is not None)
+        q1, q3 = known[-(-len(known) // 4) - 1], known[-(-len(known) * 3 // 4) - 1]
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        mode = min(set(known), key=lambda p: (-known.count(p), p))
+        after = [mode if p is not None and not low <= p <= high else p for p in prices]
+        if after == prices:
+            return prices, passes
+        prices, passes = after, passes + 1
+
+
+def test_repair_until_stable_equals_single_passes_also_when_there_are_many(spark, tmp_path):
+    # Made-up sales: every pass over product 1 brings the next prices outside its bounds.
+    made = {
+        1: [100] * 10 + [100 + round(1.1**i) for i in range(40)],
+        2: [5, 5, 5, 6, 7, 90, None],
+        None: [0, 0, 0, 50, 51, 52, 53, 900],
+        4: [None, 8],
+    }
+    rows = [(1000 * n + i, k, None if p is None else str(p), "1") for n, (k, ps) in enumerate(made.items()) for i, p in enumerate(ps)]
+    sales = spark.createDataFrame(rows, "IdVenta long, IdProducto long, Precio string, Cantidad string")
+    sales.write.parquet(f"{tmp_path}/venta.parquet")
+    single = {k: repaired_by_passes(ps) for k, ps in made.items()}
+    passes = max(n for _, n in single.values())
+    assert passes >= 8
+    expected = {1000 * n + i: (k, p, passes) for n, k in enumerate(made) for i, p in enumerate(single[k][0])}
+    found = raw_reports.repair_outliers_until_stable(spark, str(tmp_path)).collect()
+    assert {r["IdVenta"]: tuple(r)[1:] for r in found} == expected and len(found) == len(rows)
+
+
 def test_written_zone_is_published_without_cleaning(spark, sf001, tmp_path):
     zone = str(tmp_path / "zone")
     own = {"provinces": {"North": ("Valle Alto",)}}

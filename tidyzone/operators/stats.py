@@ -53,14 +53,16 @@ def _scale(df: DataFrame, column: str) -> int:
     raise TypeError(f"column {column!r} must be integral or decimal, not {dtype.simpleString()}")
 
 
-def _long_values(df: DataFrame, segs: list[str], columns: Sequence[str]) -> DataFrame:
-    """Stack the non-NULL values of ``columns`` as ``(column, segment..., value)``."""
+def _long_values(
+    df: DataFrame, segs: list[str], columns: Sequence[str], keep: Sequence[Column] = ()
+) -> DataFrame:
+    """Stack the non-NULL values of ``columns`` as ``(column, segment..., value)``, after ``keep``."""
     scale = max(_scale(df, c) for c in columns)
     value_type = f"decimal(28,{scale})"
     pairs = F.array(
         *[F.struct(F.lit(c).alias(_COL), F.col(c).cast(value_type).alias(_V)) for c in columns]
     )
-    stacked = df.select(*segs, F.inline(pairs))
+    stacked = df.select(*keep, *segs, F.inline(pairs))
     return stacked.where(F.col(_V).isNotNull())
 
 
@@ -134,6 +136,7 @@ def column_statistics(
     floor: float | None = 0.0,
     zero_is_missing: bool = True,
     repaired: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact statistics of numeric ``columns`` per segment, in long format.
 
@@ -146,14 +149,16 @@ def column_statistics(
       replaced by the mode for the columns in ``repaired`` (default: all) - without zeros
       when ``zero_is_missing``; the inputs of the mean used for imputation.
 
+    With ``weight``, each row counts as often as that column says.
+
     The column name is in ``column``; values are ``decimal(28, s)`` for the widest scale.
     """
     segs = _segments(segment)
-    counts = (
-        _long_values(df, segs, columns)
-        .groupBy(_COL, *segs, _V)
-        .agg(F.count(F.lit(1)).alias(_N))
-    )
+    if weight is None:
+        values, times = _long_values(df, segs, columns), F.count(F.lit(1))
+    else:
+        values, times = _long_values(df, segs, columns, [F.col(weight).alias(_N)]), F.sum(_N)
+    counts = values.groupBy(_COL, *segs, _V).agg(times.alias(_N))
     ranked = running_counts(counts, [_COL, *segs], _V, _N)
     per_group = ranked.groupBy(_COL, *segs).agg(
         F.min(F.when(F.col("_cum") * 4 >= F.col("_tot"), F.col(_V))).alias("q1"),

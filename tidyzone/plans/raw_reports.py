@@ -6,13 +6,16 @@ Every function takes the session and the raw zone root (tables stored as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyzone.functions.parse import parse_decimal, parse_int
 from tidyzone.operators import clean, keys, profile, stats
 from tidyzone.plans.retail import PROVINCE_ALIASES, RAW_TABLES, VENTA, read_raw
-from tidyzone.session import ensure_checkpoint_dir
+from tidyzone.session import fresh_folder
+from tidyzone.sources.parquet_zone import write_table
 
 # Columns that should hold numbers or dates, checked for stray characters.
 NUMERIC_TEXT_COLUMNS = {
@@ -200,45 +203,63 @@ def repair_outliers_until_stable(
 
     Each pass recomputes bounds and modes from the current prices.  A product whose prices
     did not change in a pass would get the same bounds and mode again, so it is final:
-    later passes only revisit the products that changed in the pass before, and the rest
-    is set aside.  Every pass's result is checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor does not recompute earlier passes.
+    later passes only revisit the products that changed in the pass before.
     ``passes`` counts the passes that changed something.
+
+    Passes work on the distinct prices of a product and how often each occurs, not on sale
+    lines.  Replacing outliers never makes another price the most frequent one, so a price ends
+    as its product's mode if it lies outside the bounds of any pass, and else stays.  The sale
+    lines are therefore repaired once, by the tightest bounds.
+
+    Every pass is written and read back.  A checkpoint would also cut its lineage, but keeps what
+    the optimizer inferred about the rows, which makes planning slower with every pass.
     """
-    ensure_checkpoint_dir(spark)
-    active = _deduped_sales(spark, root).select("IdVenta", "IdProducto", "Precio").checkpoint()
-    settled: list[DataFrame] = []
-    changed_passes = 0
-    for _ in range(max_passes):
-        moved = _one_repair_pass(active).checkpoint()
-        changed = moved.where(F.col("_changed")).select(F.col("IdProducto").alias("_k")).distinct()
-        if changed.limit(1).count() == 0:
+    work = fresh_folder(spark, "price-repair")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        write_table(table, f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    sales = stored(_deduped_sales(spark, root).select("IdVenta", "IdProducto", "Precio"), "sales")
+    prices = sales.groupBy("IdProducto", "Precio").agg(F.count("*").alias("n"))
+    limits: list[DataFrame] = []
+    for number in range(max_passes):
+        moved = stored(_one_repair_pass(prices), f"prices-{number}")
+        changed = moved.where("_changed").groupBy("IdProducto").agg(
+            *[F.first(c).alias(c) for c in ("lower", "upper", "mode")]
+        )
+        changed = stored(changed, f"changed-{number}")
+        if changed.isEmpty():
             break
-        changed_passes += 1
-        match = moved["IdProducto"].eqNullSafe(changed["_k"])
-        settled.append(moved.join(changed, match, "left_anti").drop("_changed"))
-        active = moved.join(changed, match, "left_semi").drop("_changed")
-    result = active
-    for part in settled:
-        result = result.unionByName(part)
-    return result.select(
-        "IdVenta", "IdProducto", "Precio", F.lit(changed_passes).cast("int").alias("passes")
+        limits.append(changed)
+        again = changed.select(F.col("IdProducto").alias("_k"))
+        prices = moved.join(again, F.col("IdProducto").eqNullSafe(F.col("_k")), "left_semi")
+        prices = prices.select("IdProducto", "Precio", "n")
+    passes = F.lit(len(limits)).cast("int").alias("passes")
+    if not limits:
+        return sales.select("*", passes)
+    tightest = reduce(DataFrame.unionByName, limits).groupBy("IdProducto").agg(
+        F.max("lower").alias("lower"), F.min("upper").alias("upper"), F.first("mode").alias("mode")
     )
+    joined = stats.join_segment_stats(sales, tightest, "IdProducto")
+    return joined.select("IdVenta", "IdProducto", _repaired_price().alias("Precio"), passes)
+
+
+def _repaired_price() -> Column:
+    outside = (F.col("Precio") < F.col("lower")) | (F.col("Precio") > F.col("upper"))
+    return F.when(outside, F.col("mode")).otherwise(F.col("Precio"))
 
 
 def _one_repair_pass(prices: DataFrame) -> DataFrame:
-    """Prices after one replacement pass, with ``_changed`` marking rows that moved."""
-    st = stats.column_statistics(prices, "IdProducto", ["Precio"], floor=None).select(
-        "IdProducto", "lower", "upper", F.col("mode").cast("decimal(18,2)").alias("_mode")
+    """Prices after one replacement pass, with their product's bounds and mode, and
+    ``_changed`` marking those that moved.  Each price stands for ``n`` sale lines."""
+    st = stats.column_statistics(prices, "IdProducto", ["Precio"], floor=None, weight="n").select(
+        "IdProducto", "lower", "upper", F.col("mode").cast("decimal(18,2)").alias("mode")
     )
     joined = stats.join_segment_stats(prices, st, "IdProducto")
-    outside = (F.col("Precio") < F.col("lower")) | (F.col("Precio") > F.col("upper"))
-    new = F.when(outside, F.col("_mode")).otherwise(F.col("Precio"))
+    moved = F.coalesce(_repaired_price() != F.col("Precio"), F.lit(False))
     return joined.select(
-        "IdVenta",
-        "IdProducto",
-        new.alias("Precio"),
-        F.coalesce(outside & (new != F.col("Precio")), F.lit(False)).alias("_changed"),
+        "IdProducto", _repaired_price().alias("Precio"), "n", "lower", "upper", "mode", moved.alias("_changed")
     )
 
 
