@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tidyzone.operators import keys
 from tidyzone.operators.keys import candidate_keys, find_links
 
 
@@ -39,6 +40,20 @@ def test_candidate_keys_equal_brute_force(spark):
     assert candidate_keys({"empty": tables["empty"]}).count() == 0
 
 
+def test_keys_of_a_large_table_share_their_shuffles(spark, monkeypatch):
+    rnd = random.Random(2)
+    columns = ["a", "b", "c", "d", "e", "f"]
+    rows = [tuple(rnd.choice([None, *range(n)]) for n in (150, 120, 100, 90, 80, 5)) for _ in range(900)]
+    deals, choose = [], keys._common_columns
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    monkeypatch.setattr(keys, "LARGEST_SHARE", 0.1)
+    monkeypatch.setattr(keys, "_common_columns", lambda *x: deals.append(choose(*x)) or deals[-1])
+    found = candidate_keys({"large": spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns))}).collect()
+    expected = smallest_keys(columns, rows)
+    assert {tuple(r)[1:] for r in found} == expected
+    assert 0 < len(deals) < len(expected)
+
+
 @pytest.fixture
 def shop(spark):
     sales = [(i, i % 20 if i % 50 else 99, f"b{i % 4}", None, 1) for i in range(400)] * 2
