@@ -35,3 +35,19 @@ def test_batches_equal_one_clean_run(spark, tmp_path):
             same = key in before and before[key][0] == values
             assert batch == (before[key][1] if same else number)
         before = now
+
+
+def test_stored_sales_are_cleaned_where_they_are(spark, tmp_path, monkeypatch):
+    rnd, cleaned, clean = random.Random(7), [], incremental.clean_table
+    monkeypatch.setattr(incremental, "clean_table", lambda *x: cleaned.append(clean(*x)) or cleaned[-1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for number in (1, 2):
+            rows = [sale(rnd, 100 * number + i, [1, 2]) for i in range(20)]
+            incremental.add_sales(spark, str(tmp_path), spark.createDataFrame(rows, SCHEMA), number)
+            plan = cleaned[-1]._jdf.queryExecution().executedPlan().toString()
+            outer = [line for line in plan.splitlines() if "LeftOuter" in line]
+            assert outer and all("BroadcastHashJoin" in line for line in outer)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

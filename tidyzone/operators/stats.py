@@ -361,6 +361,7 @@ def repair_and_impute(
     k: float = 1.5,
     floor: float | None = None,
     zero_is_missing: bool = True,
+    few_segments: bool = False,
 ) -> DataFrame:
     """Replace outliers with the segment mode, then fill missing values with the segment mean.
 
@@ -372,7 +373,8 @@ def repair_and_impute(
       rounded half-up to the column's scale (0 for integers); NULL when there is none.
 
     Row count and column order never change.  All statistics for all columns come from
-    one value-count pass, and reach the rows through one join.
+    one value-count pass, and reach the rows through one join.  With ``few_segments``, every
+    executor gets all segments' statistics, so the rows needn't be moved for that join.
     """
     segs = _segments(segment)
     columns = list(dict.fromkeys([*repair, *impute]))
@@ -395,7 +397,7 @@ def repair_and_impute(
         ):
             wide_aggs.append(F.max(F.when(mine, expr)).alias(f"_{c}_{name}"))
     wide = stats.groupBy(*segs).agg(*wide_aggs)
-    joined = join_segment_stats(df, wide, segs)
+    joined = join_segment_stats(df, F.broadcast(wide) if few_segments else wide, segs)
     new_values = {}
     for c in columns:
         v = F.col(c)

@@ -9,6 +9,7 @@ it touches; the log says which batch wrote a group last, so a stopped batch can
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidyzone.plans.retail import VENTA, clean_table
-from tidyzone.session import ensure_checkpoint_dir
+from tidyzone.session import fresh_folder
 from tidyzone.sources.parquet_zone import spec_schema
 
 GROUPS = 256
@@ -62,44 +63,48 @@ def add_sales(spark: SparkSession, root: str, rows: DataFrame, batch: int) -> No
     arrived before add nothing.  ``batch`` of a row is the number of the batch that added it or
     last changed any of its values; loading a batch again changes nothing.
     """
-    ensure_checkpoint_dir(spark)
-    product = F.col("raw.IdProducto").cast("long")
-    arrived = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("raw")).distinct()
-    arrived = arrived.withColumns({"product": product, "product_group": _group(product)}).checkpoint()
+    work = fresh_folder(spark, "arrived-sales")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
 
     def groups_of(table: DataFrame) -> set[int]:
         return {r["product_group"] for r in table.select("product_group").distinct().collect()}
 
+    product = F.col("raw.IdProducto").cast("long")
+    arrived = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("raw")).distinct()
+    fresh = arrived = kept(arrived.withColumns({"product": product, "product_group": _group(product)}), "all")
     before = stored_sales(spark, root, groups_of(arrived))
-    fresh = arrived
     if before is not None:
-        known = before.select(F.col("raw").alias("known"))
-        fresh = arrived.join(known, F.col("raw").eqNullSafe(F.col("known")), "left_anti").checkpoint()
+        again = arrived.select(F.col("raw").alias("known"))
+        known = before.select("raw").join(again, F.col("raw").eqNullSafe(F.col("known")), "left_semi")
+        known = kept(known.withColumnRenamed("raw", "known"), "known")
+        fresh = kept(arrived.join(known, F.col("raw").eqNullSafe(F.col("known")), "left_anti"), "fresh")
     groups = groups_of(fresh)
     if not groups:
         return
     last = max((entry["batch"] for entry in _log(spark, root)), default=None)
     if last is not None and batch <= last:
         raise ValueError(f"batch {batch} has new rows, but batch {last} is already stored in {root}")
-    touched = fresh.select(F.col("product").alias("touched")).distinct()
-    every, same_product = fresh.select("raw"), F.col("IdProducto").eqNullSafe(F.col("touched"))
+    # What other columns hold depends on the raw row alone.
+    repaired = sorted({*VENTA.repair, *VENTA.impute})
+    earlier = StructType([f for f in spec_schema(VENTA).fields if f.name in repaired])
+    every = fresh.select("raw", F.lit(None).cast("int").alias("_batch"), F.lit(None).cast(earlier).alias("_earlier"))
     old = stored_sales(spark, root, groups)
     if old is not None:
+        # Products are few beside their sales, which stay where they are.
+        touched = F.broadcast(fresh.select(F.col("product").alias("touched")).distinct())
+        same_product = F.col("IdProducto").eqNullSafe(F.col("touched"))
         affected = old.join(touched, same_product, "left_semi")
-        every = every.unionByName(affected.select("raw"))
-    cleaned = clean_table(every.select("raw.*", "raw"), VENTA)
-    columns = VENTA.column_names
-    if old is None:
-        dated = cleaned.withColumn("batch", F.lit(batch))
-    else:
-        earlier = affected.select(
-            F.col("raw").alias("_raw"), F.col("batch").alias("_batch"), *[F.col(c).alias(f"_{c}") for c in columns]
-        )
-        joined = cleaned.join(earlier, F.col("raw").eqNullSafe(F.col("_raw")), "left")
-        unchanged = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns))
-        number = F.when(F.col("_batch").isNotNull() & unchanged, F.col("_batch")).otherwise(batch)
-        dated = joined.withColumn("batch", number)
-    written = dated.select(*columns, "batch", "raw", _group(F.col("IdProducto")).alias("product_group"))
+        values = F.struct(*[F.col(f.name) for f in earlier.fields])
+        every = every.unionByName(affected.select("raw", F.col("batch").alias("_batch"), values.alias("_earlier")))
+    # Stored rows and fresh ones all differ, so there are no repeats to look for.
+    cleaned = clean_table(every.select("raw.*", "raw", "_batch", "_earlier"), replace(VENTA, dedup=False))
+    unchanged = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_earlier.{c}")) for c in repaired))
+    number = F.when(F.col("_batch").isNotNull() & unchanged, F.col("_batch")).otherwise(batch)
+    group = _group(F.col("IdProducto")).alias("product_group")
+    written = cleaned.select(*VENTA.column_names, number.alias("batch"), "raw", group)
     if old is not None:
         written = written.unionByName(old.join(touched, same_product, "left_anti"))
     written.write.mode("overwrite").partitionBy("product_group").parquet(f"{root}/batches/{batch}")

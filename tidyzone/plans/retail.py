@@ -284,8 +284,9 @@ def clean_table(
         df = clean.trim_upper(df, spec.trim_upper)
     df = clean.cast_schema(df, spec.types)
     if repair_and_impute and (spec.repair or spec.impute):
+        # Segments are entries of a dimension, far fewer than the rows that refer to them.
         df = stats.repair_and_impute(
-            df, spec.segment, repair=spec.repair, impute=spec.impute, floor=None
+            df, spec.segment, repair=spec.repair, impute=spec.impute, floor=None, few_segments=True
         )
     extra = [c for c in df.columns if c not in spec.column_names]
     return df.select(*spec.column_names, *extra)
