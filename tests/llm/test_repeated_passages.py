@@ -69,3 +69,24 @@ def test_what_stands_earlier_is_removed(spark, rows, monkeypatch, width, hot):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.without_repeats(empty, "doc_id", "text").count() == 0
+
+
+def test_comparing_sorts_one_suffix_each_way_for_an_anchor(monkeypatch):
+    width, slack, sorted_places = 100, 100 - repeated_passages.core_of(100), []
+    rnd = np.random.default_rng(1)
+    core = rnd.integers(97, 123, slack + width).astype(np.uint8)
+    texts = np.tile(core, (50, 1))
+    texts[:, :20] = np.arange(50)[:, None]
+    columns = [texts.reshape(-1), np.arange(50), np.full(50, 500), np.full(50, slack), np.full(50, width)]
+    row = {"slice": 0, "block": 0, "asked": [repeated_passages.planes(c) for c in columns]}
+
+    def counted(text, depth, places=None):
+        sorted_places.append(len(text) if places is None else len(places))
+        return suffix_array(text, depth, places)
+
+    monkeypatch.setattr(repeated_passages, "suffix_array", counted)
+    made = repeated_passages.compare(repeated_passages.pa.Table.from_pylist([row]), width)
+    spans = repeated_passages.from_planes(made.column("answers")[0].as_py()).reshape(-1, 2)
+    assert sorted_places == [50, 50]
+    assert spans[0].tolist() == [repeated_passages.NOTHING, 0]
+    assert spans[1:].tolist() == [[20, slack]] * 49

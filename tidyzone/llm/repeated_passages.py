@@ -4,7 +4,8 @@ Two equal strings of the wanted width hold the same anchor: the place whose next
 have the string's smallest hash.  So it is enough to look at the surroundings of anchors,
 about one in 35 bytes, and to compare those whose anchors read the same.  Equal surroundings
 are told by hash and kept once; where an anchor has different ones, their texts meet in one
-task, which sorts all suffixes and reads repeated strings off neighbours that share a prefix.
+task, which sorts the suffixes that start at anchors, forwards and backwards, and reads
+repeated strings off neighbours that share a prefix.
 
 Documents are packed into blocks.  A block sends its anchors to the slices that own them and
 gets an answer for each.  An anchor with very many different surroundings, as in a line that
@@ -216,9 +217,22 @@ def answered(rows: list[dict], answers: list[np.ndarray], stage: int) -> pa.Tabl
     return pa.Table.from_pylist(made, pa.schema(types))
 
 
+def alike(text: np.ndarray, places: np.ndarray, lengths: range) -> Iterator[np.ndarray]:
+    """For each length, a number for each of the sorted places; equal ones go on alike for so many bytes."""
+    ordered = suffix_array(text, max(lengths), places)
+    own = np.searchsorted(places, ordered)
+    for length in lengths:
+        numbers = np.zeros(len(places), dtype=np.int64)
+        numbers[own] = np.cumsum(~share_prefix(text, ordered, length))
+        yield numbers
+
+
 def compare(table: pa.Table, width: int) -> pa.Table:
     """Where the surroundings of like anchors hold strings that start earlier elsewhere.
 
+    Equal strings hold their anchor at the same offset.  So they are told by what follows the
+    anchor and by what precedes it, read backwards: one suffix each, whatever the width.
+
     The answer has two numbers for each of them: the offsets of its first and last such string.
     """
     slack = width - core_of(width)
@@ -227,22 +241,23 @@ def compare(table: pa.Table, width: int) -> pa.Table:
     texts, owners, places, left, right = (np.concatenate(x) for x in zip(*parts))
     sizes = [len(p[1]) for p in parts]
     blocks = np.repeat([r["block"] for r in rows], sizes)
-    order = np.lexsort((blocks, owners))
-    changes = np.diff(owners[order]).astype(bool) | np.diff(blocks[order]).astype(bool)
-    document = np.zeros(len(order), dtype=np.int64)
-    document[order] = np.append(0, np.cumsum(changes))
-    ordered = suffix_array(texts, width)
-    piece, offset = np.divmod(ordered, slack + width)
-    whole = (offset >= slack - left[piece]) & (offset <= slack + right[piece] - width)
-    ordered, piece, offset = ordered[whole], piece[whole], offset[whole]
-    starts = np.flatnonzero(~share_prefix(texts, ordered, width))
-    when = (document[piece] << 40) + places[piece] - slack + offset
-    earliest = np.minimum.reduceat(when, starts)
-    later = when > np.repeat(earliest, np.diff(starts, append=len(when)))
-    low, high = np.full(len(owners), NOTHING, dtype=np.int64), np.zeros(len(owners), dtype=np.int64)
-    np.minimum.at(low, piece[later], offset[later])
-    np.maximum.at(high, piece[later], offset[later])
-    spans = np.column_stack([low, high]).astype(np.uint8)
+    order = np.lexsort((places, blocks, owners))
+    texts = texts.reshape(-1, slack + width)[order].reshape(-1)
+    left, right = left[order], right[order]
+    anchors = np.arange(len(order)) * (slack + width) + slack
+    after = alike(texts, anchors, range(width - slack, width + 1))
+    backwards = np.ascontiguousarray(texts[::-1])
+    before = [x[::-1] for x in alike(backwards, (len(texts) - anchors)[::-1], range(slack + 1))]
+    low, high = np.full(len(order), NOTHING, dtype=np.uint8), np.zeros(len(order), dtype=np.uint8)
+    for offset, follows in enumerate(after):
+        whole = np.flatnonzero((offset >= slack - left) & (offset <= slack + right - width))
+        strings = follows[whole] * (len(order) + 1) + before[slack - offset][whole]
+        later = np.ones(len(whole), dtype=bool)
+        later[np.unique(strings, return_index=True)[1]] = False
+        found = whole[later]
+        low[found], high[found] = np.minimum(low[found], offset), offset
+    spans = np.zeros((len(order), 2), dtype=np.uint8)
+    spans[order] = np.column_stack([low, high])
     return answered(rows, [s.reshape(-1) for s in np.split(spans, np.cumsum(sizes)[:-1])], 1)
 
 

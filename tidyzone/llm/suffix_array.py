@@ -1,9 +1,7 @@
-"""Two-stage suffix sorting of bytes, and the long strings that it shows to repeat.
+"""Suffix sorting of bytes, and the strings that it shows to repeat.
 
-About half of all suffixes are smaller than the suffix one byte further on.  Only these are
-sorted directly.  A scan over the buckets of first bytes, in ascending order, then places all
-others: a suffix that is larger than its successor lies in a later bucket, or further on in
-the same one, and larger suffixes of a bucket follow the order of their successors.
+Suffixes that share a prefix are neighbours in the order, so comparing neighbours is enough
+to tell which places of a text go on alike.
 """
 
 from __future__ import annotations
@@ -22,16 +20,11 @@ def words_at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
     return view[places].astype(np.uint64)
 
 
-def smaller_than_next(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than its successor; false for the last one."""
-    step = np.sign(np.diff(text.astype(np.int16), append=-1))
-    # Within a run of one byte, what follows the run decides.
-    decides = np.flatnonzero(step)
-    return step[decides[np.searchsorted(decides, np.arange(len(text)))]] > 0
-
-
-def sorted_directly(padded: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` in the order of the ``depth`` bytes that follow each of them."""
+def suffix_array(text: np.ndarray, depth: int, places: np.ndarray | None = None) -> np.ndarray:
+    """``places`` of ``text``, all by default, in the order of their suffixes' first ``depth`` bytes at least."""
+    padded = np.concatenate([text, np.zeros(depth + 2 * WORD, dtype=np.uint8)])
+    # Backwards, as of suffixes that agree up to the text's end the shorter one comes first.
+    places = np.sort(np.arange(len(text)) if places is None else places)[::-1]
     keys = words_at(padded, places)
     order = np.argsort(keys, kind="stable")
     places, keys = places[order], keys[order]
@@ -48,42 +41,14 @@ def sorted_directly(padded: np.ndarray, places: np.ndarray, depth: int) -> np.nd
     return places
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """All places of ``text`` in the order of their suffixes' first ``depth`` bytes at least."""
-    padded = np.concatenate([text, np.zeros(depth + 2 * WORD, dtype=np.uint8)])
-    small = smaller_than_next(text)
-    direct = sorted_directly(padded, np.flatnonzero(small), depth)
-    direct_ends = np.searchsorted(text[direct], np.arange(257))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([len(text) - 1]))
-    buckets = []
-    for byte in range(256):
-        placed = newest = np.concatenate([np.zeros(0, dtype=np.int64), *waiting[byte]])
-        run = [placed]
-        while len(newest):
-            before = newest[newest > 0] - 1
-            newest = before[text[before] == byte]
-            run.append(newest)
-        bucket = np.concatenate([*run, direct[direct_ends[byte] : direct_ends[byte + 1]]])
-        buckets.append(bucket)
-        before = bucket[bucket > 0] - 1
-        first = text[before]
-        later = first > byte  # then the suffix is larger than its successor
-        before, first = before[later], first[later]
-        order = np.argsort(first, kind="stable")
-        before, ends = before[order], np.searchsorted(first[order], np.arange(257))
-        for other in np.unique(first):
-            waiting[other].append(before[ends[other] : ends[other + 1]])
-    return np.concatenate(buckets)
-
-
 def share_prefix(text: np.ndarray, ordered: np.ndarray, length: int) -> np.ndarray:
     """Whether each place's next ``length`` bytes equal those of the place before it in ``ordered``."""
     padded = np.concatenate([text, np.zeros(length + 2 * WORD, dtype=np.uint8)])
     same = np.arange(1, len(ordered))
-    for offset in [*range(0, length - WORD, WORD), max(0, length - WORD)]:
-        here = words_at(padded, ordered[same] + offset)
-        same = same[here == words_at(padded, ordered[same - 1] + offset)]
+    for offset in range(0, length, WORD):
+        beyond = np.uint64(8 * max(0, offset + WORD - length))
+        here = words_at(padded, ordered[same] + offset) >> beyond
+        same = same[here == words_at(padded, ordered[same - 1] + offset) >> beyond]
     shared = np.zeros(len(ordered), dtype=bool)
     shared[same] = True
     return shared
